@@ -5,6 +5,7 @@ from kestrel.functions.json_lines import (
     STRING_ARRAY_PATTERN,
     decode_string_array,
     is_string_array,
+    json_array,
     json_element,
     strip_one_cr,
 )
@@ -39,6 +40,7 @@ __all__ = [
     "encode_records",
     "format_postings",
     "is_string_array",
+    "json_array",
     "json_element",
     "local_text_to_instant",
     "local_year",

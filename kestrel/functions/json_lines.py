@@ -47,10 +47,16 @@ def decode_string_array(text) -> Column:
     return F.when(is_string_array(c), F.from_json(c, "array<string>"))
 
 
-def json_element(text, i: int) -> Column:
-    """Element ``i`` of a JSON array by JSON path, as Hive's ``get_json_object``.
+def json_array(text) -> Column:
+    """The text parsed as a VARIANT when it is a JSON array, else null."""
+    v = F.try_parse_json(_col(text))
+    return F.when(F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False)), v)
 
-    A string element gives its decoded value, a number or array its JSON text;
-    a missing element, JSON null or a line that is not JSON gives null.
+
+def json_element(array_variant, i: int) -> Column:
+    """Element ``i`` of a parsed JSON array (see ``json_array``) by JSON path.
+
+    A string element gives its decoded value, a number, array or object its
+    JSON text; a missing element, JSON null or a non-array gives null.
     """
-    return F.get_json_object(_col(text), f"$[{int(i)}]")
+    return F.try_variant_get(array_variant, f"$[{int(i)}]", "string")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.config import run_id
-from kestrel.functions.json_lines import strip_one_cr
+from kestrel.functions.json_lines import json_array, json_element, strip_one_cr
 from kestrel.functions.render import pair_label, tab_line, tuple_line
 from kestrel.functions.tokens import split_field
 from kestrel.operators import edges as E
@@ -196,12 +196,8 @@ def one_way_links_table_job(
     3. Select the rows that no row reverses; a null never matches.
     """
     lines = load_link_lines_table(spark, tables_dir, lines_table)
-    v = F.try_parse_json("line")
-    is_array = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
-    edges = lines.select(
-        F.when(is_array, F.get_json_object("line", "$[0]")).alias("n1"),
-        F.when(is_array, F.get_json_object("line", "$[1]")).alias("n2"),
-    )
+    arrays = lines.select(json_array("line").alias("_arr"))
+    edges = arrays.select(json_element("_arr", 0).alias("n1"), json_element("_arr", 1).alias("n2"))
     overwrite_table(edges, edges_table)
     return spark.sql(SQL_ONE_WAY_BY_JSON_PATH.format(edges=edges_table))
 
