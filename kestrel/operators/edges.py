@@ -67,26 +67,38 @@ def mutual_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     """Each link paired with each occurrence of its reverse: m x n rows per direction.
 
     The product is built from per-pair counts, so repeated links never meet in a
-    self-join; the copies are expanded by ``repeat_rows``.
+    self-join; the copies are expanded by ``repeat_rows``. Both directions come
+    from one projection of the summary, so the input is scanned once.
     """
-    summary = pair_summary(edges, src, dst)
     a, b, n_ab, n_ba = (F.col(c) for c in ("a", "b", "n_ab", "n_ba"))
-    loops = summary.where(a == b).select(a.alias("src"), b.alias("dst"), (n_ab * n_ab).alias("n"))
-    both = summary.where((a != b) & (n_ab > 0) & (n_ba > 0))
-    forward = both.select(a.alias("src"), b.alias("dst"), (n_ab * n_ba).alias("n"))
-    backward = both.select(b.alias("src"), a.alias("dst"), (n_ab * n_ba).alias("n"))
-    return repeat_rows(loops.unionByName(forward).unionByName(backward), "n")
+    product = F.when(a == b, n_ab * n_ab).otherwise(n_ab * n_ba)
+    directed = pair_summary(edges, src, dst).select(
+        F.explode(
+            F.array(
+                F.struct(a.alias("src"), b.alias("dst"), product.alias("n")),
+                F.struct(b.alias("src"), a.alias("dst"), F.when(a == b, F.lit(0)).otherwise(product).alias("n")),
+            )
+        ).alias("_r")
+    ).select("_r.*")
+    return repeat_rows(directed, "n")
 
 
 def returned_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct directed pairs whose reverse occurs (self-links included)."""
-    summary = pair_summary(edges, src, dst)
     a, b, n_ab, n_ba = (F.col(c) for c in ("a", "b", "n_ab", "n_ba"))
-    loops = summary.where(a == b).select(a.alias("src"), b.alias("dst"))
-    both = summary.where((a != b) & (n_ab > 0) & (n_ba > 0))
+    both = (n_ab > 0) & (n_ba > 0)
     return (
-        loops.unionByName(both.select(a.alias("src"), b.alias("dst")))
-        .unionByName(both.select(b.alias("src"), a.alias("dst")))
+        pair_summary(edges, src, dst)
+        .select(
+            F.explode(
+                F.array(
+                    F.struct(a.alias("src"), b.alias("dst"), ((a == b) | both).alias("keep")),
+                    F.struct(b.alias("src"), a.alias("dst"), ((a != b) & both).alias("keep")),
+                )
+            ).alias("_r")
+        )
+        .where(F.col("_r.keep"))
+        .select("_r.src", "_r.dst")
     )
 
 

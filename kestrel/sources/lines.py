@@ -22,9 +22,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw line table: ``line_id bigint, source_file string, line string``."""
-    return read_table(spark, tables_dir, name).select("line_id", "source_file", "line")
+def read_line_table(
+    spark: SparkSession, tables_dir: str, name: str, min_partitions: int | None = None
+) -> DataFrame:
+    """A raw line table: ``line_id bigint, source_file string, line string``.
+
+    Decoding lines is CPU work done per line. When the table arrives as fewer
+    scan splits than ``min_partitions`` (default: the context's default
+    parallelism), as a small file with a single row group does, the lines are
+    spread over that many partitions first; a large table already has more
+    splits than cores and is left as it is.
+    """
+    df = read_table(spark, tables_dir, name).select("line_id", "source_file", "line")
+    return spread(df, min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` repartitioned round-robin when it has fewer than ``min_partitions`` partitions."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
