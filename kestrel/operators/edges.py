@@ -156,6 +156,39 @@ def reciprocity_aggregates() -> list:
     ]
 
 
+def account_reciprocity(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(account, n_out, n_in, n_out_returned)`` per name.
+
+    ``n_out_returned`` counts the account's sent links whose reverse occurs (a
+    self-link is its own reverse). Built from the pair summary, then grouped
+    by account with map-side partial sums, so a hub account costs one partial
+    row per task.
+    """
+    a, b, n_ab, n_ba = (F.col(c) for c in ("a", "b", "n_ab", "n_ba"))
+    loop = a == b
+    zero = F.lit(0).cast("long")
+    per_side = pair_summary(edges, src, dst).select(
+        F.explode(
+            F.array(
+                F.struct(
+                    a.alias("account"), n_ab.alias("o"), F.when(loop, n_ab).otherwise(n_ba).alias("i"),
+                    F.when(loop | (n_ba > 0), n_ab).otherwise(zero).alias("r"),
+                ),
+                F.struct(
+                    b.alias("account"), F.when(loop, zero).otherwise(n_ba).alias("o"),
+                    F.when(loop, zero).otherwise(n_ab).alias("i"),
+                    F.when(~loop & (n_ab > 0), n_ba).otherwise(zero).alias("r"),
+                ),
+            )
+        ).alias("_s")
+    ).select("_s.*")
+    return (
+        per_side.groupBy("account")
+        .agg(F.sum("o").alias("n_out"), F.sum("i").alias("n_in"), F.sum("r").alias("n_out_returned"))
+        .where((F.col("n_out") > 0) | (F.col("n_in") > 0))
+    )
+
+
 def mutual_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(a, b)``, ``a < b``: distinct names linked in both directions."""
     summary = pair_summary(edges, src, dst)

@@ -18,6 +18,7 @@ from kestrel.functions.tokens import split_field
 from kestrel.operators import edges as E
 from kestrel.operators.ordering import with_position
 from kestrel.operators.sketches import approx_distinct
+from kestrel.operators.text import top_words
 from kestrel.plans.common import decoded, job_folder, stamped_base, valid_edges
 from kestrel.sinks.catalog import load_lines_table, materialize, overwrite_table
 from kestrel.sinks.text import run_stamped_path, write_lines
@@ -121,6 +122,20 @@ def link_reciprocity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def top_linked_accounts(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """``(rank, account, n_in)``: the ``k`` accounts receiving the most valid links,
+    ties by name in UTF-8 byte order."""
+    received = valid_edges(spark, tables_dir).groupBy(F.col("dst").alias("word")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return top_words(received, k).select("rank", F.col("word").alias("account"), F.col("n").alias("n_in"))
+
+
+def account_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(account, n_out, n_in, n_out_returned)`` for every name on a valid link."""
+    return E.account_reciprocity(valid_edges(spark, tables_dir))
+
+
 def _quarantine_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
     quarantine(decoded(spark, tables_dir, LINK_TABLE)).write.mode("errorifexists").parquet(folder)
 

@@ -85,6 +85,22 @@ t AS (SELECT string_split_regex(line, '[",]')[2] AS lft, string_split_regex(line
 SELECT x.lft, x.rght FROM t x
 WHERE NOT EXISTS (SELECT 1 FROM t y WHERE y.lft = x.rght AND y.rght = x.lft)"""
 
+TOP_LINKED_ACCOUNTS_SQL = _E + """,
+c AS (SELECT dst AS account, count(*) AS n_in FROM e GROUP BY dst)
+SELECT CAST(row_number() OVER (ORDER BY n_in DESC, account) AS INTEGER) AS rank, account, n_in
+FROM c ORDER BY n_in DESC, account LIMIT 100"""
+
+ACCOUNT_RECIPROCITY_SQL = _E + """,
+c AS (SELECT src, dst, count(*) AS n FROM e GROUP BY 1, 2),
+o AS (SELECT c.src AS account, sum(c.n) AS n_out,
+             sum(CASE WHEN EXISTS (SELECT 1 FROM c r WHERE r.src = c.dst AND r.dst = c.src) THEN c.n ELSE 0 END)
+               AS n_out_returned
+      FROM c GROUP BY c.src),
+i AS (SELECT dst AS account, sum(n) AS n_in FROM c GROUP BY dst)
+SELECT coalesce(o.account, i.account) AS account, CAST(coalesce(o.n_out, 0) AS BIGINT) AS n_out,
+       CAST(coalesce(i.n_in, 0) AS BIGINT) AS n_in, CAST(coalesce(o.n_out_returned, 0) AS BIGINT) AS n_out_returned
+FROM o FULL OUTER JOIN i ON o.account = i.account"""
+
 LINKS_SQL = {
     "decode_link_lines": DECODE_LINK_LINES_SQL,
     "quarantine_link_lines": QUARANTINE_LINK_LINES_SQL,
@@ -103,6 +119,8 @@ LINKS_SQL = {
     "one_way_links_sorted_job": ONE_WAY_LINKS_SORTED_JOB_SQL,
     "one_way_links_table_job": ONE_WAY_LINKS_TABLE_JOB_SQL,
     "links_minus_mutual_table_job": LINKS_MINUS_MUTUAL_TABLE_JOB_SQL,
+    "top_linked_accounts": TOP_LINKED_ACCOUNTS_SQL,
+    "account_reciprocity": ACCOUNT_RECIPROCITY_SQL,
     "one_way_links_stream": ONE_WAY_LINKS_SQL,
     "lone_link_pairs_stream": LONE_LINK_PAIRS_SQL,
 }

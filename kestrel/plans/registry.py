@@ -24,6 +24,8 @@ JOBS: dict[str, Job] = {
     "distinct_vertices_approx": links.distinct_vertices_approx,
     "mutual_link_groups": links.mutual_link_groups,
     "link_reciprocity_summary": links.link_reciprocity_summary,
+    "top_linked_accounts": links.top_linked_accounts,
+    "account_reciprocity": links.account_reciprocity,
     "lone_link_pairs_job": links.lone_link_pairs_job,
     "lone_link_pairs_tuple_job": links.lone_link_pairs_tuple_job,
     "surplus_links_job": links.surplus_links_job,

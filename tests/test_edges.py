@@ -161,3 +161,11 @@ def test_mutual_groups_equal_union_find(spark, edges):
     df = frame(spark, edges)
     got = {r.vertex: r.component for r in E.connected_components(E.mutual_pairs(df)).collect()}
     assert got == union_find(sorted(mutual))
+
+
+def test_account_reciprocity_on_nine_edges(spark):
+    got = {r.account: (r.n_out, r.n_in, r.n_out_returned) for r in E.account_reciprocity(frame(spark, NINE)).collect()}
+    assert got == {
+        "a": (1, 1, 1), "b": (1, 1, 1), "c": (0, 1, 0), "d": (1, 0, 0), "e": (2, 0, 0), "f": (0, 2, 0),
+        "g": (2, 1, 2), "h": (1, 2, 1), "i": (1, 1, 1),
+    }
