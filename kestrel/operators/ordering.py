@@ -23,14 +23,22 @@ from kestrel.config import checkpoint_root
 REPEAT_CHUNK = 4096
 
 
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
-    """Each row repeated ``count_col`` times (rows with count <= 0 vanish); drops the count."""
+def repeat_rows(
+    df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK, index_col: str | None = None
+) -> DataFrame:
+    """Each row repeated ``count_col`` times (rows with count <= 0 vanish); drops the count.
+
+    With ``index_col``, each copy also carries its 0-based copy number, which
+    makes otherwise equal copies distinct (for example as a sort tie-breaker).
+    """
     cols = [c for c in df.columns if c != count_col]
+    keep = cols + ([index_col] if index_col else [])
     n = F.col(count_col).cast("long")
     small = (
         df.where(n.between(1, chunk))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), n.cast("int"))))
-        .select(*cols)
+        .withColumn(index_col or "_copy", (F.col("_copy") - 1).cast("long"))
+        .select(*keep)
     )
     big = (
         df.where(n > chunk)
@@ -38,7 +46,8 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> Dat
         .withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int"))
         .repartition(*cols, "_chunk")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size"))))
-        .select(*cols)
+        .withColumn(index_col or "_copy", (F.col("_chunk") * chunk + F.col("_copy") - 1).cast("long"))
+        .select(*keep)
     )
     return small.unionByName(big)
 

@@ -16,7 +16,7 @@ from kestrel.functions.json_lines import json_array, json_element, strip_one_cr
 from kestrel.functions.render import pair_label, tab_line, tuple_line
 from kestrel.functions.tokens import split_field
 from kestrel.operators import edges as E
-from kestrel.operators.ordering import with_position
+from kestrel.operators.ordering import repeat_rows, with_position
 from kestrel.operators.sketches import approx_distinct
 from kestrel.operators.text import top_words
 from kestrel.plans.common import decoded, job_folder, stamped_base, valid_edges
@@ -176,10 +176,13 @@ def one_way_links_sorted_job(spark: SparkSession, tables_dir: str, out: str | No
     """Write one-way links as ``(src,dst)`` lines sorted by source then destination.
 
     Returns ``pos, line`` where ``pos`` is the 1-based position in that order.
+    Copies of a repeated link carry their copy number as a tie-breaker, so the
+    range partitioning of the sort can split even one link repeated very often.
     """
     target = job_folder(spark, "one_way_links_sorted_job", out)
     _quarantine_to(spark, tables_dir, target + "_rejected")
-    rows = with_position(one_way_links(spark, tables_dir), ["src", "dst"])
+    copies = repeat_rows(E.one_way_counts(valid_edges(spark, tables_dir)), "n", index_col="copy")
+    rows = with_position(copies, ["src", "dst", "copy"])
     lines = rows.select(F.col("pos").cast("long").alias("pos"), tuple_line("src", "dst").alias("line"))
     write_lines(lines, target)
     return lines

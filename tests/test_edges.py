@@ -169,3 +169,9 @@ def test_account_reciprocity_on_nine_edges(spark):
         "a": (1, 1, 1), "b": (1, 1, 1), "c": (0, 1, 0), "d": (1, 0, 0), "e": (2, 0, 0), "f": (0, 2, 0),
         "g": (2, 1, 2), "h": (1, 2, 1), "i": (1, 1, 1),
     }
+
+
+def test_repeat_rows_numbers_copies(spark):
+    df = spark.createDataFrame([("x", 5000), ("y", 2)], "k string, n long")
+    got = sorted((r.k, r.i) for r in repeat_rows(df, "n", chunk=1000, index_col="i").collect())
+    assert got == sorted([("x", i) for i in range(5000)] + [("y", 0), ("y", 1)])
