@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.config import output_root, run_id
+from kestrel.functions.json_lines import is_string_array, strip_one_cr
 from kestrel.sources.lines import decode_lines, read_line_table
 
 
@@ -15,8 +16,15 @@ def decoded(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 
 def valid_fields(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """``line_id, source_file, fields`` of the valid lines only."""
-    return decoded(spark, tables_dir, table).where(F.col("valid")).select("line_id", "source_file", "fields")
+    """``line_id, source_file, fields`` of the valid lines only.
+
+    The validity test runs once, as a filter that reaches the scan; the
+    surviving lines are then decoded without testing them again.
+    """
+    lines = read_line_table(spark, tables_dir, table).withColumn("_text", strip_one_cr("line"))
+    return lines.where(is_string_array("_text")).select(
+        "line_id", "source_file", F.from_json("_text", "array<string>").alias("fields")
+    )
 
 
 def valid_edges(spark: SparkSession, tables_dir: str, table: str = "link_lines") -> DataFrame:
