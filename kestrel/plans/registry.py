@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "word_index_occurrences": text.word_index_occurrences,
     "word_index_documents": text.word_index_documents,
     "word_document_frequency": text.word_document_frequency,
+    "word_counts_by_file": text.word_counts_by_file,
     "top_words": text.top_words,
     "distinct_words_approx": text.distinct_words_approx,
     "heavy_hitter_words": text.heavy_hitter_words,

@@ -57,6 +57,16 @@ def word_counts_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.word_count(text_lines(spark, tables_dir), "s", delimiter_tokens, ordered=True)
 
 
+def word_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(source_file, word, n)``: whitespace-token counts per input file."""
+    lines = text_lines(spark, tables_dir)
+    return (
+        lines.select("source_file", F.explode(whitespace_tokens("s")).alias("word"))
+        .groupBy("source_file", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """``(rank, word, n)``: the ``k`` most frequent whitespace tokens."""
     return T.top_words(word_counts_whitespace(spark, tables_dir), k)

@@ -29,6 +29,10 @@ WORD_COUNTS_WHITESPACE_SQL = _count(WS_TOKENS)
 WORD_COUNTS_SPACE_SQL = _count(SPACE_TOKENS)
 WORD_COUNTS_DELIMITED_SQL = _count(DELIM_TOKENS) + " ORDER BY word"
 
+WORD_COUNTS_BY_FILE_SQL = _T + f"""
+SELECT source_file, word, count(*) AS n
+FROM (SELECT source_file, unnest({tokens(WS_TOKENS, 's')}) AS word FROM t) GROUP BY source_file, word"""
+
 TOP_WORDS_SQL = "WITH c AS (" + WORD_COUNTS_WHITESPACE_SQL + """)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
 FROM c ORDER BY n DESC, word LIMIT 100"""
@@ -81,6 +85,7 @@ TEXT_SQL = {
     "word_counts_whitespace": WORD_COUNTS_WHITESPACE_SQL,
     "word_counts_space": WORD_COUNTS_SPACE_SQL,
     "word_counts_delimited": WORD_COUNTS_DELIMITED_SQL,
+    "word_counts_by_file": WORD_COUNTS_BY_FILE_SQL,
     "top_words": TOP_WORDS_SQL,
     "document_word_tokens": DOCUMENT_WORD_TOKENS_SQL,
     "word_index_occurrences": WORD_INDEX_OCCURRENCES_SQL,
