@@ -1,8 +1,12 @@
 """Cardinality estimates and frequent items.
 
-``approx_distinct`` uses Spark's HyperLogLog++ aggregate, whose buffers merge
-map-side; ``rsd`` is its relative standard deviation, so the stated error
-bound holds with several standard deviations to spare.
+``approx_distinct`` uses Spark's HyperLogLog sketch aggregate (``hll_sketch_agg``,
+Apache DataSketches). Sketches are fixed-size binary buffers that merge
+map-side, so the shuffle carries one small sketch per task and group. With
+``lg_k`` = log2 of the number of buckets, the relative standard error is about
+1.04 / sqrt(2 ** lg_k): 0.41% at 16 and 0.81% at 14, several standard
+deviations inside a 2% or 5% bound. Sketches could also be stored and merged
+later with ``hll_union_agg``.
 
 ``heavy_hitters`` reports items whose share of all occurrences reaches a
 threshold. It counts exactly with a partially aggregated ``groupBy`` and
@@ -19,10 +23,11 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(
-    df: DataFrame, col: str, rsd: float = 0.005, by: Sequence[str] = (), out: str = "n_est"
+    df: DataFrame, col: str, lg_k: int = 16, by: Sequence[str] = (), out: str = "n_est"
 ) -> DataFrame:
     """Estimated distinct non-null values of ``col``, optionally per group."""
-    agg = F.approx_count_distinct(F.col(col), rsd=rsd).cast("long").alias(out)
+    sketch = F.hll_sketch_agg(F.col(col), lg_k)
+    agg = F.round(F.hll_sketch_estimate(sketch)).cast("long").alias(out)
     return df.groupBy(*by).agg(agg) if by else df.agg(agg)
 
 

@@ -86,11 +86,12 @@ def one_way_links_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.one_way_by_source(valid_edges(spark, tables_dir))
 
 
-def distinct_vertices_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct names among sources and destinations."""
+def distinct_vertices_approx(spark: SparkSession, tables_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct names among sources and destinations (HLL sketch,
+    about 0.4% relative standard error at the default size)."""
     links = valid_edges(spark, tables_dir)
     names = links.select(F.explode(F.array("src", "dst")).alias("name"))
-    return approx_distinct(names, "name", rsd=rsd)
+    return approx_distinct(names, "name", lg_k=lg_k)
 
 
 def mutual_link_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

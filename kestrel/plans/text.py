@@ -72,12 +72,13 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return T.top_words(word_counts_whitespace(spark, tables_dir), k)
 
 
-def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """``(source_file, n_est)``: estimated distinct whitespace tokens per file; 0 when none."""
+def distinct_words_approx(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """``(source_file, n_est)``: estimated distinct whitespace tokens per file; 0 when none
+    (HLL sketch per file, about 0.8% relative standard error at the default size)."""
     words = text_lines(spark, tables_dir).select(
         "source_file", F.explode_outer(whitespace_tokens("s")).alias("word")
     )
-    return approx_distinct(words, "word", rsd=rsd, by=["source_file"])
+    return approx_distinct(words, "word", lg_k=lg_k, by=["source_file"])
 
 
 def heavy_hitter_words(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:

@@ -51,7 +51,7 @@ def test_approx_distinct_within_error(spark, sf01):
     lines = TP.text_lines(spark, sf01)
     tokens = lines.selectExpr("source_file", "explode(regexp_extract_all(s, '[^ \\t\\n\\r\\f]+', 0)) AS w")
     exact = {r[0]: r[1] for r in tokens.distinct().groupBy("source_file").count().collect()}
-    est = dict(approx_distinct(tokens, "w", rsd=0.01, by=["source_file"]).collect())
+    est = dict(approx_distinct(tokens, "w", lg_k=14, by=["source_file"]).collect())
     assert est.keys() == exact.keys()
     for f, n in exact.items():
         assert abs(est[f] - n) <= 0.05 * n
