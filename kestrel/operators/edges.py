@@ -199,7 +199,8 @@ def mutual_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
 
 
 def connected_components(
-    pairs: DataFrame, a: str = "a", b: str = "b", scratch_db: str = "kestrel_scratch"
+    pairs: DataFrame, a: str = "a", b: str = "b", scratch_db: str = "kestrel_scratch",
+    buckets: int | None = None,
 ) -> DataFrame:
     """``(vertex, component)``: each vertex of an undirected graph labelled with the
     smallest vertex name of its connected component.
@@ -215,11 +216,14 @@ def connected_components(
     of buckets. Joining edges with labels then reads both sides bucket by bucket
     without shuffling the edges, and each written round cuts the lineage. Each
     round's table is dropped once the next one exists; the returned result is
-    the last round's table in ``scratch_db``.
+    the last round's table in ``scratch_db``. ``buckets`` defaults to the
+    shuffle partition count, at most four per core of the cluster.
     """
     spark = pairs.sparkSession
     ensure_database(spark, scratch_db)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if buckets is None:
+        shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(1, min(shuffle_parts, 4 * spark.sparkContext.defaultParallelism))
     prefix = f"{scratch_db}.components_{run_id()}"
 
     def save(df: DataFrame, name: str, key: str) -> DataFrame:
