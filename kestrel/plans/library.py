@@ -80,7 +80,7 @@ def _with_year(books: DataFrame) -> DataFrame:
     return books.where(F.col("published").isNotNull()).withColumn("year", local_year("published"))
 
 
-def books_by_years(spark: SparkSession, tables_dir: str, table: str = "library.books_by_years") -> DataFrame:
+def books_by_years(spark: SparkSession, tables_dir: str, table: str = "library_views.books_by_years") -> DataFrame:
     """``year, book_id, title, published``, written as a table partitioned by year."""
     rows = _with_year(books_table(spark, tables_dir)).select("book_id", "title", "published", "year")
     out = create_table(spark, table, BOOKS_BY_YEARS_SCHEMA, rows, partition_by=["year"])
@@ -123,8 +123,8 @@ def patched_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def authors_patched(
-    spark: SparkSession, tables_dir: str, table: str = "library.authors",
-    rejected_table: str = "library.rejected_author_changes",
+    spark: SparkSession, tables_dir: str, table: str = "library_views.authors",
+    rejected_table: str = "library_views.rejected_author_changes",
 ) -> DataFrame:
     """Set keyless changes aside and write the patched author table."""
     overwrite_table(author_changes(spark, tables_dir).where(F.col("author_id").isNull()), rejected_table)

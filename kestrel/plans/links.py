@@ -203,7 +203,7 @@ LEFT ANTI JOIN {edges} r ON e.lft = r.rght AND e.rght = r.lft
 
 
 def one_way_links_table_job(
-    spark: SparkSession, tables_dir: str, lines_table: str = "links.lines",
+    spark: SparkSession, tables_dir: str, lines_table: str = "links.lines_for_json_path",
     edges_table: str = "links.edges_by_json_path",
 ) -> DataFrame:
     """The SQL-table form of one-way links.
@@ -222,7 +222,7 @@ def one_way_links_table_job(
 
 
 def links_minus_mutual_table_job(
-    spark: SparkSession, tables_dir: str, lines_table: str = "links.lines",
+    spark: SparkSession, tables_dir: str, lines_table: str = "links.lines_for_split",
     edges_table: str = "links.edges_by_split",
 ) -> DataFrame:
     """The second SQL-table form: names are pieces 1 and 4 of the raw line split at

@@ -61,3 +61,17 @@ def test_mutual_link_groups_equal_union_find_on_the_table(spark, sf01):
     mutual = sorted({(min(s, d), max(s, d)) for s, d in pairs if s != d and (d, s) in pairs})
     got = {r.vertex: r.component for r in links.mutual_link_groups(spark, sf01).collect()}
     assert got == union_find(mutual)
+
+
+def test_table_jobs_do_not_disturb_each_others_results(spark, sf001):
+    from kestrel.plans import hotels, library
+
+    jobs = [
+        links.load_link_lines_table, links.one_way_links_table_job, links.links_minus_mutual_table_job,
+        library.authors_patched, library.books_by_years, library.library_catalog_job,
+        hotels.hotel_catalog_job, text.word_count_table_job,
+    ]
+    results = [job(spark, sf001) for job in jobs]
+    counts_late = [df.count() for df in results]
+    counts_again = [job(spark, sf001).count() for job in jobs]
+    assert counts_late == counts_again
