@@ -115,3 +115,20 @@ def test_author_changes_patch_the_starting_table(spark, scratch):
     land(spark, [(3, "a1", "Older", t - dt.timedelta(days=1)), (4, None, "x", t)], CHANGE_SCHEMA, landing)
     got = dict(catalog.author_changes_stream(spark, authors, landing, CHANGE_SCHEMA, out, ckpt).collect())
     assert got == {"a1": None, "a2": "Bo", "a3": "New"}
+
+
+def test_versioned_table_survives_repeated_and_half_written_batches(spark, scratch):
+    from kestrel.streaming.tables import VersionedTable
+
+    table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="vt-", dir=scratch), "t"))
+    schema = "k string, v string, seq long"
+    table.upsert(spark.createDataFrame([("a", "1", 1), ("b", "1", 1)], schema), 0, ["k"], ["seq"])
+    second = spark.createDataFrame([("a", "2", 2), ("a", "late", 0)], schema)
+    table.upsert(second, 1, ["k"], ["seq"])
+    table.upsert(second, 1, ["k"], ["seq"])  # the same micro-batch run again after a failure
+    # a version written without its commit (a crash between the two steps) is not current
+    spark.createDataFrame([("z", "junk", 9)], schema).write.parquet(table.version_path(2))
+    assert table.latest_version() == 1
+    assert sorted(map(tuple, table.read().collect())) == [("a", "2", 2), ("b", "1", 1)]
+    table.upsert(spark.createDataFrame([("c", "3", 3)], schema), 2, ["k"], ["seq"])
+    assert sorted(r.k for r in table.read().collect()) == ["a", "b", "c"]
