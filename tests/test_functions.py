@@ -32,6 +32,7 @@ def one_col(spark, values, ddl="s string"):
     return spark.createDataFrame([(v,) for v in values], ddl)
 
 
+# Lines made up for the test; many are malformed on purpose (truncated, single-quoted, mixed types).
 DECODE_CASES = [
     ('["a","b"]', ["a", "b"]),
     ('["a","b"]\r', ["a", "b"]),

@@ -34,6 +34,7 @@ def java_space_split(s: str) -> list[str]:
     return parts
 
 
+# Made-up fragments that combine into valid and deliberately broken JSON lines.
 json_pieces = st.sampled_from(['"a"', '"b c"', '"\\u00e9"', '"\\""', '"\\\\"', "1", "null", "[]", "{}", ",", " ", "[", "]", '"', "\\", "\t", "'x'", "true", '"\\n"'])
 json_like = st.lists(json_pieces, max_size=9).map("".join)
 arrays = st.lists(st.text(alphabet="ab \t,\"'\\é\n", max_size=5), min_size=0, max_size=4).map(

@@ -31,6 +31,7 @@ def link_rows(pairs, start):
 
 
 def test_one_way_links_follow_later_lines(spark, scratch):
+    # made-up link lines, one of them deliberately not JSON
     landing, out, ckpt = folders(scratch)
     land(spark, link_rows([("a", "b"), ("c", "d"), ("c", "d"), "not json"], 0), LINE_SCHEMA, landing)
     first = links.reciprocity_stream(spark, landing, out, ckpt, "one_way")
