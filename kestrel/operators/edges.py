@@ -198,6 +198,27 @@ def mutual_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     ).select("a", "b")
 
 
+def propagate_labels(adjacency: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(vertex, old, label)``: each vertex's label lowered to its neighbours' smallest.
+
+    ``adjacency`` holds ``(u, v)`` edges in both directions and ``labels``
+    ``(vertex, label)``; when both are tables bucketed on ``v`` and ``vertex``
+    with as many buckets as shuffle partitions, only the partial minimum labels
+    are shuffled (with fewer buckets, the per-vertex minima are shuffled once
+    more to meet the labels).
+    """
+    from_neighbours = (
+        adjacency.join(labels, adjacency.v == labels.vertex)
+        .groupBy(adjacency.u.alias("vertex"))
+        .agg(F.min("label").alias("nbr"))
+    )
+    return labels.join(from_neighbours, "vertex", "left").select(
+        "vertex",
+        F.col("label").alias("old"),
+        F.least(F.col("label"), F.coalesce(F.col("nbr"), F.col("label"))).alias("label"),
+    )
+
+
 def connected_components(
     pairs: DataFrame, a: str = "a", b: str = "b", scratch_db: str = "kestrel_scratch",
     buckets: int | None = None,
@@ -243,16 +264,7 @@ def connected_components(
     round_no = 0
     while True:
         round_no += 1
-        from_neighbours = (
-            adjacency.join(labels, adjacency.v == labels.vertex)
-            .groupBy(adjacency.u.alias("vertex"))
-            .agg(F.min("label").alias("nbr"))
-        )
-        step = labels.join(from_neighbours, "vertex", "left").select(
-            "vertex",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("nbr"), F.col("label"))).alias("label"),
-        )
+        step = propagate_labels(adjacency, labels)
         x, y = step.alias("x"), step.select(F.col("vertex").alias("_lv"), F.col("label").alias("_ll"))
         jumped = x.join(y, F.col("x.label") == F.col("_lv"), "left").select(
             F.col("vertex"),
