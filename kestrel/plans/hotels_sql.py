@@ -28,5 +28,4 @@ HOTELS_SQL = {
     "hotel_rooms_by_name": HOTEL_ROOMS_BY_NAME_SQL,
     "hotel_rooms_flat": HOTEL_ROOMS_FLAT_SQL,
     "hotels_by_city_room_totals": HOTELS_BY_CITY_ROOM_TOTALS_SQL,
-    "hotel_writes_stream": HOTEL_CATALOG_JOB_SQL,
 }

@@ -94,5 +94,4 @@ LIBRARY_SQL = {
     "author_by_id": AUTHOR_BY_ID_SQL,
     "author_by_name": AUTHOR_BY_NAME_SQL,
     "author_bibliography": AUTHOR_BIBLIOGRAPHY_SQL,
-    "author_changes_stream": AUTHORS_PATCHED_SQL,
 }

@@ -121,6 +121,4 @@ LINKS_SQL = {
     "links_minus_mutual_table_job": LINKS_MINUS_MUTUAL_TABLE_JOB_SQL,
     "top_linked_accounts": TOP_LINKED_ACCOUNTS_SQL,
     "account_reciprocity": ACCOUNT_RECIPROCITY_SQL,
-    "one_way_links_stream": ONE_WAY_LINKS_SQL,
-    "lone_link_pairs_stream": LONE_LINK_PAIRS_SQL,
 }

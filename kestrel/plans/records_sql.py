@@ -56,5 +56,4 @@ RECORDS_SQL = {
     "order_lines_join_job": ORDER_LINES_JOIN_JOB_SQL,
     "order_lines_join_tuple_job": ORDER_LINES_JOIN_TUPLE_JOB_SQL,
     "order_lines_flat_join_job": ORDER_LINES_FLAT_JOIN_JOB_SQL,
-    "order_lines_join_stream": ORDER_LINE_PAIRS_SQL,
 }

@@ -100,6 +100,4 @@ TEXT_SQL = {
     "word_count_table_job": WORD_COUNT_TABLE_JOB_SQL,
     "decode_doc_lines": DECODE_DOC_LINES_SQL,
     "quarantine_doc_lines": QUARANTINE_DOC_LINES_SQL,
-    "word_count_stream": WORD_COUNTS_SPACE_SQL,
-    "word_index_stream": WORD_INDEX_DOCUMENTS_SQL,
 }

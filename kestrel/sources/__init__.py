@@ -4,6 +4,7 @@ from kestrel.sources.lines import (
     decode_lines,
     name_fields,
     quarantine,
+    read_line_files,
     read_line_table,
     read_lines,
     read_table,
@@ -14,6 +15,7 @@ __all__ = [
     "decode_lines",
     "name_fields",
     "quarantine",
+    "read_line_files",
     "read_line_table",
     "read_lines",
     "read_table",

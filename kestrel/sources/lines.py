@@ -58,6 +58,21 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     return reader.text(path).withColumnRenamed("value", "line")
 
 
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as a raw line table: ``line_id bigint, source_file string, line string``.
+
+    Lines are split at LF only, so lines of CRLF files keep their trailing CR,
+    as in a line table. ``source_file`` is the file's path and ``line_id`` a
+    unique id per line that increases along each file.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("value").alias("line"),
+    )
+
+
 def decode_lines(df: DataFrame, line_col: str = "line", on_error: str = "null") -> DataFrame:
     """Add ``valid boolean`` and ``fields array<string>`` (null when invalid).
 

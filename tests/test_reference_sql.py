@@ -18,8 +18,7 @@ def duck(sf01):
 
 
 def test_every_sql_has_a_job():
-    streamed = {n for n in REFERENCE_SQL if n.endswith("_stream")}
-    assert set(REFERENCE_SQL) - streamed <= set(JOBS)
+    assert set(REFERENCE_SQL) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", CHECKED)

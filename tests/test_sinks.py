@@ -70,3 +70,13 @@ def test_catalog_tables(spark):
     row = t.first()
     assert row.id == 1 and row.address == {"city": "c"} and [r["num"] for r in row.rooms] == ["1", "2"]
     assert dict((f.name, f.dataType.simpleString()) for f in t.schema)["id"] == "int"
+
+
+def test_line_files_keep_carriage_returns(spark, scratch):
+    from kestrel.sources import read_line_files
+
+    folder = fresh(scratch)
+    with open(os.path.join(folder, "a.json"), "wb") as f:
+        f.write(b'["a","b"]\r\n["c","d"]\r\nlast')
+    rows = sorted((r.line_id, r.line, r.source_file.endswith("a.json")) for r in read_line_files(spark, folder).collect())
+    assert [(line, ok) for _, line, ok in rows] == [('["a","b"]\r', True), ('["c","d"]\r', True), ("last", True)]
