@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,3 +173,11 @@ def test_map_helpers(spark):
     assert [r.h for r in df.select(map_has_value("m", "Varnholm").alias("h")).collect()] == [True, False, False, False]
     row = df.select(F.map_keys(sorted_map("m")).alias("k")).first()
     assert row.k == ["city", "street"]
+
+
+def test_validity_handles_long_lines(spark):
+    # made-up long lines: many escapes in one string, and many elements
+    many_escapes = '["doc", "' + "\\u043b" * 50_000 + '"]'
+    many_elements = json.dumps(["x"] * 50_000)
+    rows = one_col(spark, [many_escapes, many_elements]).select(decode_string_array("s").alias("f")).collect()
+    assert len(rows[0].f[1]) == 50_000 and len(rows[1].f) == 50_000
