@@ -181,3 +181,16 @@ def test_validity_handles_long_lines(spark):
     many_elements = json.dumps(["x"] * 50_000)
     rows = one_col(spark, [many_escapes, many_elements]).select(decode_string_array("s").alias("f")).collect()
     assert len(rows[0].f[1]) == 50_000 and len(rows[1].f) == 50_000
+
+
+def test_decode_lines_can_fail_on_bad_input(spark):
+    from kestrel.sources import decode_lines
+
+    good = spark.createDataFrame([('["a","b"]\r',)], "line string")
+    assert decode_lines(good, on_error="fail").first().fields == ["a", "b"]
+    # a deliberately truncated line, made up for the test
+    bad = spark.createDataFrame([('["a","b"]',), ('["a",',)], "line string")
+    with pytest.raises(Exception, match="invalid line"):
+        decode_lines(bad, on_error="fail").collect()
+    with pytest.raises(ValueError):
+        decode_lines(good, on_error="ignore")
