@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.times import local_year
+
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -81,6 +83,20 @@ def rekey_by_map(df: DataFrame, map_col: str, key_name: str, columns: Sequence[s
     return df.select(F.explode(F.map_keys(F.col(map_col))).alias(key_name), *columns)
 
 
+def rekey_by_year(
+    df: DataFrame, ts_col: str, columns: Sequence[str], offset: str = "+0300", year_col: str = "year"
+) -> DataFrame:
+    """Rows with a non-null instant, keyed by its calendar year at a fixed UTC offset.
+
+    The year is taken where the date was entered, so midnight on 1 January at
+    +03:00 belongs to the new year although it is still December in UTC. Write
+    the result with ``partitionBy(year_col)`` for year-pruned reads.
+    """
+    return df.where(F.col(ts_col).isNotNull()).select(
+        local_year(ts_col, offset).alias(year_col), *columns
+    )
+
+
 def member_totals(members: DataFrame, credits: DataFrame, key: str, total_col: str) -> DataFrame:
     """Each member with its number of credit rows (0 when none)."""
     counts = credits.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.times import local_text_to_instant, local_year
-from kestrel.operators.keyed import latest_by_key, member_totals, patch, rekey_by_map
+from kestrel.operators.keyed import latest_by_key, member_totals, patch, rekey_by_map, rekey_by_year
 from kestrel.operators.ordering import with_position
 from kestrel.sinks.catalog import create_table, overwrite_table
 from kestrel.sources.lines import read_table
@@ -77,7 +77,7 @@ def books_by_author_published_key(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def _with_year(books: DataFrame) -> DataFrame:
-    return books.where(F.col("published").isNotNull()).withColumn("year", local_year("published"))
+    return rekey_by_year(books, "published", books.columns)
 
 
 def books_by_years(spark: SparkSession, tables_dir: str, table: str = "library_views.books_by_years") -> DataFrame:

@@ -4,6 +4,7 @@ from kestrel.sinks.catalog import (
     create_table,
     ensure_database,
     load_lines_table,
+    load_text_files,
     materialize,
     overwrite_table,
 )
@@ -13,6 +14,7 @@ __all__ = [
     "create_table",
     "ensure_database",
     "load_lines_table",
+    "load_text_files",
     "materialize",
     "overwrite_table",
     "run_stamped_path",

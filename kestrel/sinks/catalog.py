@@ -61,6 +61,15 @@ def load_lines_table(lines: DataFrame, table: str, line_col: str = "line") -> Da
     return overwrite_table(lines.select(lines[line_col].alias("line")), table)
 
 
+def load_text_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Replace a one-column ``line`` table with the lines of the text files at ``path``.
+
+    The files stay where they are (a table load that moves them is not needed).
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return load_lines_table(lines, table)
+
+
 def create_table(
     spark: SparkSession,
     table: str,

@@ -52,3 +52,12 @@ def test_rekey_and_totals(spark):
     members = spark.createDataFrame([("x",), ("y",), ("z",)], "author_id string")
     got = sorted(tuple(r) for r in K.member_totals(members, credits, "author_id", "total").collect())
     assert got == [("x", 2), ("y", 1), ("z", 0)]
+
+
+def test_rekey_by_year_uses_the_local_year(spark):
+    from kestrel.functions import local_text_to_instant
+
+    df = spark.createDataFrame([("b1", "2000-01-01"), ("b2", "1999-12-31 23:59:59"), ("b3", None)], "id string, p string")
+    df = df.withColumn("ts", local_text_to_instant("p"))
+    got = sorted(tuple(r) for r in K.rekey_by_year(df, "ts", ["id"]).collect())
+    assert got == [(1999, "b2"), (2000, "b1")]

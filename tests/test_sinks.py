@@ -80,3 +80,13 @@ def test_line_files_keep_carriage_returns(spark, scratch):
         f.write(b'["a","b"]\r\n["c","d"]\r\nlast')
     rows = sorted((r.line_id, r.line, r.source_file.endswith("a.json")) for r in read_line_files(spark, folder).collect())
     assert [(line, ok) for _, line, ok in rows] == [('["a","b"]\r', True), ('["c","d"]\r', True), ("last", True)]
+
+
+def test_load_text_files_replaces_the_table(spark, scratch):
+    from kestrel.sinks import load_text_files
+
+    folder = fresh(scratch)
+    with open(os.path.join(folder, "words.txt"), "w") as f:
+        f.write("hello bingo\nhello\n")
+    assert sorted(r.line for r in load_text_files(spark, folder, "sinktest.words").collect()) == ["hello", "hello bingo"]
+    assert os.path.exists(os.path.join(folder, "words.txt"))
