@@ -1,8 +1,7 @@
 """Jobs over folders of raw text files rather than line tables.
 
-These read files the way the original file-based jobs do -- one record per
-line, LF or CRLF, with or without a final newline -- and then run the same
-operators as the table-based jobs.
+These read plain files -- one record per line, LF or CRLF, with or without a
+final newline -- and then run the same operators as the table-based jobs.
 """
 
 from __future__ import annotations
