@@ -175,3 +175,10 @@ def test_repeat_rows_numbers_copies(spark):
     df = spark.createDataFrame([("x", 5000), ("y", 2)], "k string, n long")
     got = sorted((r.k, r.i) for r in repeat_rows(df, "n", chunk=1000, index_col="i").collect())
     assert got == sorted([("x", i) for i in range(5000)] + [("y", 0), ("y", 1)])
+
+
+def test_connected_components_of_nothing(spark):
+    empty = spark.createDataFrame([], "a string, b string")
+    assert E.connected_components(empty).count() == 0
+    loops_only = spark.createDataFrame([("x", "x")], "a string, b string")
+    assert E.connected_components(loops_only).count() == 0
