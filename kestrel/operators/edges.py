@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.config import run_id
+from kestrel.config import checkpoint_root, run_id
 from kestrel.sinks.catalog import ensure_database
 from kestrel.operators.ordering import repeat_rows
 
@@ -237,11 +237,12 @@ def connected_components(
     of buckets. Joining edges with labels then reads both sides bucket by bucket
     without shuffling the edges, and each written round cuts the lineage. Each
     round's table is dropped once the next one exists; the returned result is
-    the last round's table in ``scratch_db``. ``buckets`` defaults to the
+    the last round's table in ``scratch_db``, a namespace kept under the
+    session's checkpoint folder. ``buckets`` defaults to the
     shuffle partition count, at most four per core of the cluster.
     """
     spark = pairs.sparkSession
-    ensure_database(spark, scratch_db)
+    ensure_database(spark, scratch_db, root=checkpoint_root(spark))
     if buckets is None:
         shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(1, min(shuffle_parts, 4 * spark.sparkContext.defaultParallelism))

@@ -15,11 +15,14 @@ from pyspark.sql.types import StructType
 from kestrel.config import output_root
 
 
-def ensure_database(spark: SparkSession, name: str) -> str:
-    """Create the namespace if the catalog lacks it; return its name."""
+def ensure_database(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Create the namespace if the catalog lacks it; return its name.
+
+    A new namespace is placed under ``root`` (default: the job output root).
+    """
     if not spark.catalog.databaseExists(name):
         app = spark.sparkContext.applicationId
-        location = f"{output_root(spark)}/catalog/{app}/{name}.db"
+        location = f"{root or output_root(spark)}/catalog/{app}/{name}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
 

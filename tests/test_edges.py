@@ -182,3 +182,10 @@ def test_connected_components_of_nothing(spark):
     assert E.connected_components(empty).count() == 0
     loops_only = spark.createDataFrame([("x", "x")], "a string, b string")
     assert E.connected_components(loops_only).count() == 0
+
+
+def test_component_tables_live_under_the_checkpoint_folder(spark):
+    pairs = spark.createDataFrame([("a", "b")], "a string, b string")
+    E.connected_components(pairs, scratch_db="cc_location_check").collect()
+    location = spark.sql("DESCRIBE DATABASE cc_location_check").where("info_name = 'Location'").first().info_value
+    assert location.replace("file:", "").startswith(spark.sparkContext.getCheckpointDir().replace("file:", ""))
