@@ -6,6 +6,7 @@ oldest first, so rows arrive in the order the files were landed. Progress
 checkpoint folder, so a stopped query resumes without losing or repeating rows.
 
 Results are published as versioned tables (``kestrel.streaming.tables``): each
-micro-batch writes a complete new version and records it in a commit log, so a
-batch that is run again after a failure rewrites the same version.
+micro-batch writes a complete new version to a folder of its own and records
+it in a commit log, so a batch that is run again after a failure adds a new
+attempt and readers only see committed ones.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kestrel.streaming.sources import parquet_stream
-from kestrel.streaming.tables import VersionedTable, once, overwrite_batch_part, run_until_caught_up
+from kestrel.streaming.tables import VersionedTable, once, write_batch_part, run_until_caught_up
 
 
 def keyed_upsert_stream(
@@ -37,7 +37,7 @@ def keyed_upsert_stream(
         has_key = has_key & F.col(k).isNotNull()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch_part(batch.where(~has_key), f"{root}/rejected", batch_id)
+        write_batch_part(batch.where(~has_key), f"{root}/rejected", batch_id)
         rows = batch.where(has_key).select(*key, *columns, *order)
         table.upsert(rows, batch_id, key, order, initial=initial)
 

@@ -16,7 +16,7 @@ from kestrel.operators.edges import _one_way_counts
 from kestrel.operators.ordering import repeat_rows
 from kestrel.sources.lines import quarantine
 from kestrel.streaming.sources import decoded_line_stream, edge_pairs
-from kestrel.streaming.tables import VersionedTable, once, overwrite_batch_part, run_until_caught_up
+from kestrel.streaming.tables import VersionedTable, once, write_batch_part, run_until_caught_up
 
 ANSWERS = {
     "one_way": lambda s: repeat_rows(_one_way_counts(s), "n"),
@@ -41,7 +41,7 @@ def reciprocity_stream(
     rejected_root = f"{root}/rejected"
 
     def side_output(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch_part(quarantine(batch), rejected_root, batch_id)
+        write_batch_part(quarantine(batch), rejected_root, batch_id)
 
     rejected = decoded.writeStream.foreachBatch(side_output)
     run_until_caught_up(rejected, f"{checkpoint}/rejected")

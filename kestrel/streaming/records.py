@@ -19,7 +19,7 @@ from kestrel.streaming.sources import decoded_line_stream
 from kestrel.streaming.tables import (
     VersionedTable,
     once,
-    overwrite_batch_part,
+    write_batch_part,
     read_batch_parts,
     run_until_caught_up,
 )
@@ -42,10 +42,10 @@ def order_lines_join_stream(
     children_root = f"{root}/children"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch_part(quarantine(batch), f"{root}/rejected", batch_id)
+        write_batch_part(quarantine(batch), f"{root}/rejected", batch_id)
         recs = tagged_records(batch.where(F.col("valid")).select("line_id", "fields"))
         parents, children = split_tagged(recs, parent_tag)
-        overwrite_batch_part(children.select("line_id", "key", "fields"), children_root, batch_id)
+        write_batch_part(children.select("line_id", "key", "fields"), children_root, batch_id)
         parents_table.upsert(
             parents.select("key", F.col("line_id").alias("parent_line_id"), F.col("fields").alias("parent")),
             batch_id, ["key"], ["parent_line_id"],

@@ -1,10 +1,11 @@
 """Versioned Parquet tables written by streaming micro-batches.
 
-A table lives in a folder ``root`` with one sub-folder per version
-(``v=<n>``) and an append-only commit log (``_commits``). Writing version ``n``
-overwrites ``v=<n>`` and then appends ``n`` to the log, so a micro-batch that
-is executed again after a failure replaces its own half-written version. The
-current table is the highest committed version.
+A table lives in a folder ``root``. Every write of version ``n`` goes to a new
+folder ``v=<n>/attempt=<id>`` and is then recorded in an append-only commit log
+(``_commits``). A micro-batch that runs again after a failure writes a new
+attempt instead of touching the old one, and readers only ever see committed
+attempts: the current table is the latest commit of the highest version.
+Nothing is deleted.
 
 Without a transactional table format each version is a full copy
 (copy-on-write); with one, ``upsert`` would be a ``MERGE``.
@@ -12,6 +13,7 @@ Without a transactional table format each version is a full copy
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,27 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.keyed import latest_by_key
 
+_COMMIT_SCHEMA = "version bigint, path string, committed_at timestamp"
+
+
+def _read_commits(spark: SparkSession, folder: str) -> DataFrame:
+    try:
+        return spark.read.schema(_COMMIT_SCHEMA).json(folder)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], _COMMIT_SCHEMA)
+        raise
+
+
+def _commit(spark: SparkSession, folder: str, version: int, path: str) -> None:
+    spark.createDataFrame([(int(version), path)], "version bigint, path string").select(
+        "version", "path", F.current_timestamp().alias("committed_at")
+    ).coalesce(1).write.mode("append").json(folder)
+
+
+def _attempt_path(root: str, prefix: str, version: int) -> str:
+    return f"{root}/{prefix}={int(version)}/attempt={uuid.uuid4().hex}"
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
@@ -29,16 +52,8 @@ class VersionedTable:
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={int(version)}"
-
     def committed_versions(self) -> DataFrame:
-        try:
-            return self.spark.read.schema("version bigint").json(self.commits_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], "version bigint")
-            raise
+        return _read_commits(self.spark, self.commits_path)
 
     def latest_version(self, before: int | None = None) -> int | None:
         versions = self.committed_versions()
@@ -47,15 +62,25 @@ class VersionedTable:
         row = versions.agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
 
+    def path_of(self, version: int) -> str | None:
+        row = (
+            self.committed_versions()
+            .where(F.col("version") == F.lit(int(version)))
+            .orderBy(F.col("committed_at").desc(), F.col("path").desc())
+            .select("path")
+            .first()
+        )
+        return None if row is None else row[0]
+
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version
-        return None if v is None else self.spark.read.parquet(self.version_path(v))
+        path = None if v is None else self.path_of(v)
+        return None if path is None else self.spark.read.parquet(path)
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        self.spark.createDataFrame([(int(version),)], "version bigint").coalesce(1).write.mode(
-            "append"
-        ).json(self.commits_path)
+        path = _attempt_path(self.root, "v", version)
+        df.write.mode("errorifexists").parquet(path)
+        _commit(self.spark, self.commits_path, version, path)
 
     def upsert(
         self,
@@ -74,19 +99,24 @@ class VersionedTable:
         self.write(latest_by_key(merged, key, order), version)
 
 
-def overwrite_batch_part(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's rows to ``root/batch=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={int(batch_id)}")
+def write_batch_part(df: DataFrame, root: str, batch_id: int) -> None:
+    """Add one batch's rows under ``root`` as a committed part; a batch that runs
+    again adds a new attempt, and only its latest committed attempt is read."""
+    root = root.rstrip("/")
+    path = _attempt_path(root, "batch", batch_id)
+    df.write.mode("errorifexists").parquet(path)
+    _commit(df.sparkSession, f"{root}/_commits", batch_id, path)
 
 
 def read_batch_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All batch parts written under ``root`` (empty when none)."""
-    try:
-        return spark.read.schema(schema).parquet(root).drop("batch")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    """The latest committed attempt of every batch part under ``root`` (empty when none)."""
+    root = root.rstrip("/")
+    commits = _read_commits(spark, f"{root}/_commits")
+    latest = commits.groupBy("version").agg(F.max_by("path", F.struct("committed_at", "path")).alias("path"))
+    paths = [r.path for r in latest.collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def once(handler):

@@ -16,7 +16,7 @@ from kestrel.functions.tokens import space_tokens
 from kestrel.operators.text import postings_from_counts
 from kestrel.sources.lines import quarantine
 from kestrel.streaming.sources import LINE_SCHEMA, decoded_line_stream, parquet_stream
-from kestrel.streaming.tables import VersionedTable, overwrite_batch_part, run_until_caught_up
+from kestrel.streaming.tables import VersionedTable, write_batch_part, run_until_caught_up
 
 
 def word_count_stream(
@@ -45,7 +45,7 @@ def word_index_stream(
     decoded = decoded_line_stream(spark, source, max_files_per_trigger)
 
     def side_output(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch_part(quarantine(batch), f"{root}/rejected", batch_id)
+        write_batch_part(quarantine(batch), f"{root}/rejected", batch_id)
 
     run_until_caught_up(decoded.writeStream.foreachBatch(side_output), f"{checkpoint}/rejected")
 

@@ -127,8 +127,9 @@ def test_versioned_table_survives_repeated_and_half_written_batches(spark, scrat
     second = spark.createDataFrame([("a", "2", 2), ("a", "late", 0)], schema)
     table.upsert(second, 1, ["k"], ["seq"])
     table.upsert(second, 1, ["k"], ["seq"])  # the same micro-batch run again after a failure
+    assert table.committed_versions().where("version = 1").count() == 2
     # a version written without its commit (a crash between the two steps) is not current
-    spark.createDataFrame([("z", "junk", 9)], schema).write.parquet(table.version_path(2))
+    spark.createDataFrame([("z", "junk", 9)], schema).write.parquet(f"{table.root}/v=2/attempt=crashed")
     assert table.latest_version() == 1
     assert sorted(map(tuple, table.read().collect())) == [("a", "2", 2), ("b", "1", 1)]
     table.upsert(spark.createDataFrame([("c", "3", 3)], schema), 2, ["k"], ["seq"])
