@@ -134,3 +134,18 @@ def test_versioned_table_survives_repeated_and_half_written_batches(spark, scrat
     assert sorted(map(tuple, table.read().collect())) == [("a", "2", 2), ("b", "1", 1)]
     table.upsert(spark.createDataFrame([("c", "3", 3)], schema), 2, ["k"], ["seq"])
     assert sorted(r.k for r in table.read().collect()) == ["a", "b", "c"]
+
+
+def test_retried_batch_parts_are_read_once(spark, scratch):
+    from kestrel.streaming.tables import read_batch_parts, write_batch_part
+
+    root = os.path.join(tempfile.mkdtemp(prefix="parts-", dir=scratch), "children")
+    schema = "line_id bigint, key string"
+    write_batch_part(spark.createDataFrame([(1, "a")], schema), root, 0)
+    retry = spark.createDataFrame([(2, "b"), (3, "b")], schema)
+    write_batch_part(retry, root, 1)
+    write_batch_part(retry, root, 1)  # the same batch committed again after a retry
+    # an attempt that never committed is ignored
+    spark.createDataFrame([(9, "z")], schema).write.parquet(os.path.join(root, "batch=2", "attempt=crashed"))
+    assert sorted(r.line_id for r in read_batch_parts(spark, root, schema).collect()) == [1, 2, 3]
+    assert read_batch_parts(spark, os.path.join(root, "missing"), schema).count() == 0
