@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.tables import held_out, read_table
@@ -220,8 +220,8 @@ def learn_insults(
     documents at least twenty times as often as in others are candidates for insults.
     """
     marked = labels.where(F.col(toxic_col).isNotNull()).select(F.col(id_col).alias("id"), (F.col(toxic_col) == 1).alias("toxic"))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id"))
-    marked = marked.where("id is not null").withColumn("place", place).where(F.col("place") <= F.when(F.col("toxic"), sample).otherwise(4 * sample))
+    drawn = marked.where("id is not null").orderBy(F.xxhash64("id"), "id")
+    marked = stored(drawn.where("toxic").limit(sample).union(drawn.where("not toxic").limit(4 * sample)), "labelled_sample")
     texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).join(marked, "id")
     texts = stored(texts.where("text is not null"), "labelled_texts")
     opening = F.xxhash64(F.substring("text", 1, 80))  # near copies of one document speak once
