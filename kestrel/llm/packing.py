@@ -11,6 +11,7 @@ length.
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -96,6 +97,55 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Slot]:
     return slots
 
 
+class WordCodes:
+    """Packed token ids of stretches without white space, for a lower-casing vocabulary with word ends.
+
+    Plain words are tokenised many at a time and told apart by the tokens that end a word; the
+    library's cost for each text it is given would be most of the work otherwise.
+    """
+
+    def __init__(self, tokenizer_path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix:
+            self.ends_word[[k for token, k in vocabulary.items() if token.endswith(suffix)]] = True
+        self.known: dict[bytes, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", one.ids).tobytes() for one in found]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Make sure that ``known`` has the ids of all ``words``."""
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        new = words.difference(self.known)
+        # A full stop or comma after a letter or digit is a token of its own.
+        split = {w: (w[:-1], w[-1:]) for w in new if w[-1:] in b".," and w[-2:-1].isalnum()}
+        bare = new.difference(split).union(*split.values()).difference(self.known)
+        plain, others = [], []
+        for word in bare:
+            text = word.decode("utf-8")
+            (plain if text.isalpha() and max(text) < "\u0100" else others).append((word, text))
+        for at in range(0, len(plain), 20_000):
+            some = plain[at : at + 20_000]
+            ids = b"".join(self._encode([" ".join(text for _, text in some[k : k + 1000]) for k in range(0, len(some), 1000)]))
+            cuts = (4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, dtype="<u4")]) + 4).tolist()
+            if len(cuts) == len(some):
+                self.known.update((word, ids[a:b]) for (word, _), a, b in zip(some, [0, *cuts], cuts))
+            else:  # a vocabulary without word ends
+                others += some
+        for at in range(0, len(others), 20_000):
+            some = others[at : at + 20_000]
+            self.known.update(zip([word for word, _ in some], self._encode([text for _, text in some])))
+        self.known.update((word, self.known[body] + self.known[mark]) for word, (body, mark) in split.items())
+
+
 def token_pieces(
     docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, capacity: int, end_id: int, keep_ids: bool = False
 ) -> DataFrame:
@@ -106,26 +156,16 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        codes = WordCodes(tokenizer_path)
         task = TaskContext.get().partitionId()
-        known: dict[bytes, bytes] = {}
         seen: defaultdict[int, int] = defaultdict(int)
         end = np.array([end_id], dtype="<u4").tobytes()
 
         def rows_of(part: list[tuple[object, list[bytes]]]) -> pd.DataFrame:
-            if len(known) > _REMEMBERED:
-                known.clear()
-            new = list(set().union(*[words for _, words in part]).difference(known))
-            for at in range(0, len(new), 50_000):
-                some = new[at : at + 50_000]
-                codes = tokenizer.encode_batch_fast([w.decode("utf-8") for w in some], add_special_tokens=False)
-                known.update((w, np.array(c.ids, dtype="<u4").tobytes()) for w, c in zip(some, codes))
+            codes.learn(set().union(*[words for _, words in part]))
             rows = []
             for doc_id, words in part:
-                ids = b"".join(map(known.__getitem__, words)) + end
+                ids = b"".join(map(codes.known.__getitem__, words)) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start : start + 4 * capacity]
                     length = len(own) // 4
@@ -136,7 +176,7 @@ def token_pieces(
         for batch in batches:
             part, size = [], 0
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-                part.append((None if pd.isna(doc_id) else doc_id, (text or "").encode("utf-8", "replace").split()))
+                part.append((None if pd.isna(doc_id) else doc_id, (text or "").encode("utf-8", "replace").lower().split()))
                 size += len(text or "")
                 if size > 4_000_000:
                     yield rows_of(part)
