@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -32,7 +33,7 @@ SPLIT = regex.compile(
 _ASCII_SPLIT = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
 )
-_REMEMBERED = 600_000
+_REMEMBERED = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -161,6 +162,7 @@ class MergeReplay:
         split = [(_ASCII_SPLIT if text.isascii() else SPLIT).findall(text) for text in texts]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
+            self.merged.clear()
         new = list(set().union(*split).difference(self.known))
         self.known.update(zip(new, self.replay([word.encode("utf-8", "replace") for word in new])))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
@@ -170,12 +172,18 @@ class MergeReplay:
         return b"".join([token[k] for k in np.frombuffer(ids, dtype="<u4").tolist()])
 
 
+@lru_cache(maxsize=1)
+def merge_replay(ranks_path: str) -> MergeReplay:
+    """One per process, so that a worker's tasks share the words it has met, and its memory."""
+    return MergeReplay(read_ranks(ranks_path))
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _in_parts(texts: list[str], characters: int = 4_000_000) -> Iterator[list[str]]:
+def _in_parts(texts: list[str], characters: int = 3_000_000) -> Iterator[list[str]]:
     part, size = [], 0
     for text in texts:
         part.append(text)
@@ -195,7 +203,7 @@ def byte_bpe_ids(text: str | Column, ranks_path: str) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = MergeReplay(read_ranks(ranks_path))
+        codec = merge_replay(ranks_path)
         for texts in batches:
             yield pd.Series([ids for part in _in_parts([t or "" for t in texts]) for ids in codec.encode(part)], dtype=object)
 
@@ -207,7 +215,7 @@ def byte_bpe_text(ids: str | Column, ranks_path: str) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = MergeReplay(read_ranks(ranks_path))
+        codec = merge_replay(ranks_path)
         for packed in batches:
             yield pd.Series([None if p is None else codec.decode(p) for p in packed], dtype=object)
 
@@ -220,7 +228,7 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, folder: str | None
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = MergeReplay(read_ranks(path))
+        codec = merge_replay(path)
         for texts in batches:
             rows = []
             for part in _in_parts([t or "" for t in texts]):

@@ -15,6 +15,7 @@ from array import array
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from kestrel.llm.byte_bpe import vocabulary_file
 from kestrel.llm.tables import read_table
 from kestrel.scratch import stored
 
-_REMEMBERED = 600_000
+_REMEMBERED = 400_000
 Slot = tuple[int, int, int, int, int]  # length, first number, first sequence, how many, offset
 
 
@@ -146,6 +147,12 @@ class WordCodes:
         self.known.update((word, self.known[body] + self.known[mark]) for word, (body, mark) in split.items())
 
 
+@lru_cache(maxsize=1)
+def word_codes(tokenizer_path: str) -> WordCodes:
+    """One per process, so that a worker's tasks share what it has learnt, and its memory."""
+    return WordCodes(tokenizer_path)
+
+
 def token_pieces(
     docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, capacity: int, end_id: int, keep_ids: bool = False
 ) -> DataFrame:
@@ -156,7 +163,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordCodes(tokenizer_path)
+        codes = word_codes(tokenizer_path)
         task = TaskContext.get().partitionId()
         seen: defaultdict[int, int] = defaultdict(int)
         end = np.array([end_id], dtype="<u4").tobytes()
@@ -178,7 +185,7 @@ def token_pieces(
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
                 part.append((None if pd.isna(doc_id) else doc_id, (text or "").encode("utf-8", "replace").lower().split()))
                 size += len(text or "")
-                if size > 4_000_000:
+                if size > 2_000_000:
                     yield rows_of(part)
                     part, size = [], 0
             if part:

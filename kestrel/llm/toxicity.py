@@ -30,7 +30,7 @@ _PLAIN_MARGIN = 1.5  # wanted for plain insults; more than that makes no differe
 _STRETCH = 24  # longer words are compared stretch by stretch, each overlapping half of the last
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»„“”’…"
 _SPACED_OUT = re.compile(r"(?<!\S)(?:\S[ \t]+){2,}\S(?!\S)")
-_REMEMBERED = 1_500_000
+_REMEMBERED = 500_000
 
 
 def words_of(text: str) -> set[str]:
