@@ -204,7 +204,7 @@ def near_duplicates(
     )
     distinct = stored(rows.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
     links = fingerprint_links(distinct, distance, "bits")
-    groups = connected_components(links).toDF("bits", "component")
+    groups = connected_components(links, "src", "dst").toDF("bits", "component")
     groups = distinct.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     groups = stored(groups, "fingerprint_groups")
     smallest = stored(groups.groupBy("component").agg(F.min("first").alias("component_id")), "group_ids")
