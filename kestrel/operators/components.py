@@ -15,7 +15,7 @@ def _undirected(edges: DataFrame, a, b) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
     """The component of every vertex that has an edge: ``(vertex, component)``.
 
     ``component`` is the smallest vertex of the component. Loops and edges with a

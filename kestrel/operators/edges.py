@@ -20,8 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.config import checkpoint_root, run_id
-from kestrel.sinks.catalog import ensure_database
 from kestrel.operators.ordering import repeat_rows
 
 
@@ -196,88 +194,3 @@ def mutual_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     return summary.where(
         (F.col("a") != F.col("b")) & (F.col("n_ab") > 0) & (F.col("n_ba") > 0)
     ).select("a", "b")
-
-
-def propagate_labels(adjacency: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(vertex, old, label)``: each vertex's label lowered to its neighbours' smallest.
-
-    ``adjacency`` holds ``(u, v)`` edges in both directions and ``labels``
-    ``(vertex, label)``; when both are tables bucketed on ``v`` and ``vertex``
-    with as many buckets as shuffle partitions, only the partial minimum labels
-    are shuffled (with fewer buckets, the per-vertex minima are shuffled once
-    more to meet the labels).
-    """
-    from_neighbours = (
-        adjacency.join(labels, adjacency.v == labels.vertex)
-        .groupBy(adjacency.u.alias("vertex"))
-        .agg(F.min("label").alias("nbr"))
-    )
-    return labels.join(from_neighbours, "vertex", "left").select(
-        "vertex",
-        F.col("label").alias("old"),
-        F.least(F.col("label"), F.coalesce(F.col("nbr"), F.col("label"))).alias("label"),
-    )
-
-
-def connected_components(
-    pairs: DataFrame, a: str = "a", b: str = "b", scratch_db: str = "kestrel_scratch",
-    buckets: int | None = None,
-) -> DataFrame:
-    """``(vertex, component)``: each vertex of an undirected graph labelled with the
-    smallest vertex name of its connected component.
-
-    Minimum-label propagation with pointer jumping: every round each vertex takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Labels only decrease, so the loop ends; at the fixed point a label is
-    constant on a component and equals its smallest vertex. The loop runs until
-    no label changes.
-
-    The adjacency list is written once as a table bucketed by its target vertex
-    and every round's labels as a table bucketed by vertex, with the same number
-    of buckets. Joining edges with labels then reads both sides bucket by bucket
-    without shuffling the edges, and each written round cuts the lineage. Each
-    round's table is dropped once the next one exists; the returned result is
-    the last round's table in ``scratch_db``, a namespace kept under the
-    session's checkpoint folder. ``buckets`` defaults to the
-    shuffle partition count, at most four per core of the cluster.
-    """
-    spark = pairs.sparkSession
-    ensure_database(spark, scratch_db, root=checkpoint_root(spark))
-    if buckets is None:
-        shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(1, min(shuffle_parts, 4 * spark.sparkContext.defaultParallelism))
-    prefix = f"{scratch_db}.components_{run_id()}"
-
-    def save(df: DataFrame, name: str, key: str) -> DataFrame:
-        df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(name)
-        return spark.table(name)
-
-    und = pairs.select(F.col(a).alias("u"), F.col(b).alias("v")).where(F.col("u") != F.col("v"))
-    adjacency = save(
-        und.unionByName(und.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct(),
-        f"{prefix}_edges", "v",
-    )
-    labels_name = f"{prefix}_labels_0"
-    labels = save(
-        adjacency.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")).withColumnRenamed("u", "vertex"),
-        labels_name, "vertex",
-    )
-    round_no = 0
-    while True:
-        round_no += 1
-        step = propagate_labels(adjacency, labels)
-        x, y = step.alias("x"), step.select(F.col("vertex").alias("_lv"), F.col("label").alias("_ll"))
-        jumped = x.join(y, F.col("x.label") == F.col("_lv"), "left").select(
-            F.col("vertex"),
-            F.col("old"),
-            F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"),
-        )
-        next_name = f"{prefix}_labels_{round_no}"
-        written = save(jumped, next_name, "vertex")
-        spark.sql(f"DROP TABLE IF EXISTS {labels_name}")
-        labels_name = next_name
-        changed = written.where(F.col("old") != F.col("label")).limit(1).count()
-        labels = written.select("vertex", "label")
-        if changed == 0:
-            spark.sql(f"DROP TABLE IF EXISTS {prefix}_edges")
-            return labels.withColumnRenamed("label", "component")

@@ -13,8 +13,8 @@ Two parent rules exist:
 "First" and "last" follow an ordering column (the line id). The parent per key
 is chosen with ``min_by``/``max_by`` aggregates, which combine map-side, so a
 key holding a large share of the records costs one partial row per task. The
-join then matches one parent row per key; adaptive execution splits a skewed
-child partition or broadcasts a small parent side when its measured size allows.
+chosen parents are stored before the join: adaptive execution only splits the
+children of a hot key when both sides come straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.scratch import stored
+
 
 def tagged_records(decoded_valid: DataFrame, fields_col: str = "fields") -> DataFrame:
     """Add ``tag`` and ``key`` (elements 0 and 1) to valid decoded records."""
@@ -44,9 +46,10 @@ def split_tagged(records: DataFrame, parent_tag: str) -> tuple[DataFrame, DataFr
 
 def _pick_parent(parents: DataFrame, order_col: str, last: bool) -> DataFrame:
     pick = F.max_by if last else F.min_by
-    return parents.groupBy("key").agg(
+    picked = parents.groupBy("key").agg(
         pick(F.struct(F.col(order_col).alias("line"), F.col("fields").alias("f")), F.col(order_col)).alias("_p")
     ).select("key", F.col("_p.line").alias("parent_line_id"), F.col("_p.f").alias("parent"))
+    return stored(picked, "parents")
 
 
 def join_tagged(records: DataFrame, parent_tag: str, order_col: str = "line_id") -> DataFrame:
@@ -77,7 +80,7 @@ def join_tagged_flat(records: DataFrame, parent_tag: str, order_col: str = "line
 def orphan_children(records: DataFrame, parent_tag: str) -> DataFrame:
     """Child records whose key has no parent record."""
     parents, children = split_tagged(records, parent_tag)
-    return children.join(parents.select("key").distinct(), "key", "left_anti")
+    return children.join(parents.select("key"), "key", "left_anti")
 
 
 def duplicate_parents(records: DataFrame, parent_tag: str, order_col: str = "line_id") -> DataFrame:

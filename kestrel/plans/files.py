@@ -13,17 +13,17 @@ from kestrel.functions.json_lines import is_string_array, strip_one_cr
 from kestrel.functions.tokens import space_tokens
 from kestrel.operators import edges as E
 from kestrel.operators.text import word_count
-from kestrel.sources.lines import read_line_files, spread
+from kestrel.sources.lines import read_line_files
 
 
 def word_counts_space_from_files(spark: SparkSession, path: str) -> DataFrame:
     """``(word, n)``: single-space token counts over every line of the text files."""
-    lines = spread(read_line_files(spark, path)).select(strip_one_cr("line").alias("s"))
+    lines = read_line_files(spark, path).select(strip_one_cr("line").alias("s"))
     return word_count(lines, "s", space_tokens)
 
 
 def one_way_links_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Every link of the JSON link files whose reverse never occurs."""
-    lines = spread(read_line_files(spark, path)).withColumn("_text", strip_one_cr("line"))
+    lines = read_line_files(spark, path).withColumn("_text", strip_one_cr("line"))
     fields = lines.where(is_string_array("_text")).select(F.from_json("_text", "array<string>").alias("f"))
     return E.one_way_edges(fields.select(F.get("f", 0).alias("src"), F.get("f", 1).alias("dst")))

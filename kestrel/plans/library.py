@@ -83,6 +83,7 @@ def _with_year(books: DataFrame) -> DataFrame:
 def books_by_years(spark: SparkSession, tables_dir: str, table: str = "library_views.books_by_years") -> DataFrame:
     """``year, book_id, title, published``, written as a table partitioned by year."""
     rows = _with_year(books_table(spark, tables_dir)).select("book_id", "title", "published", "year")
+    rows = rows.hint("rebalance", "year")  # about one file a year, more only for a large one
     out = create_table(spark, table, BOOKS_BY_YEARS_SCHEMA, rows, partition_by=["year"])
     return out.select("year", "book_id", "title", "published")
 
@@ -115,10 +116,12 @@ def author_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "author_changes")
 
 
-def patched_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``author_id, name`` after applying every keyed name change."""
+def patched_authors(spark: SparkSession, tables_dir: str, author_id: str | None = None) -> DataFrame:
+    """``author_id, name`` after applying every keyed name change, of one author if given."""
+    wanted = F.col("author_id").isNotNull() if author_id is None else F.col("author_id") == author_id
     base = read_table(spark, tables_dir, "authors").select("author_id", "name")
-    changes = author_changes(spark, tables_dir).where(F.col("author_id").isNotNull())
+    base = base if author_id is None else base.where(wanted)
+    changes = author_changes(spark, tables_dir).where(wanted)
     return patch(base, changes, ["author_id"], ["changed_at", "change_id"], ["name"])
 
 
@@ -144,7 +147,8 @@ def author_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def author_by_id(spark: SparkSession, tables_dir: str, author_id: str = "au0000000001") -> DataFrame:
     """One author by key with the number of current books crediting them."""
-    return author_totals(spark, tables_dir).where(F.col("author_id") == F.lit(author_id))
+    credits = _credits(spark, tables_dir).where(F.col("author_id") == author_id)
+    return member_totals(patched_authors(spark, tables_dir, author_id), credits, "author_id", "total_books")
 
 
 def author_by_name(spark: SparkSession, tables_dir: str, name: str = "Orsella Vantorin") -> DataFrame:
@@ -177,7 +181,8 @@ def library_catalog_job(spark: SparkSession, tables_dir: str, database: str = "l
     )
     create_table(
         spark, f"{database}.books_by_years", BOOKS_BY_YEARS_SCHEMA,
-        _with_year(books).select("book_id", "title", "published", "year"), partition_by=["year"],
+        _with_year(books).select("book_id", "title", "published", "year").hint("rebalance", "year"),
+        partition_by=["year"],
     )
     credits = books.select(F.explode(F.map_keys("authors")).alias("author_id"))
     overwrite_table(author_changes(spark, tables_dir).where(F.col("author_id").isNull()),

@@ -16,6 +16,7 @@ from kestrel.functions.json_lines import json_array, json_element, strip_one_cr
 from kestrel.functions.render import pair_label, tab_line, tuple_line
 from kestrel.functions.tokens import split_field
 from kestrel.operators import edges as E
+from kestrel.operators.components import connected_components
 from kestrel.operators.ordering import repeat_rows, with_position
 from kestrel.operators.sketches import approx_distinct
 from kestrel.operators.text import top_words
@@ -96,7 +97,7 @@ def distinct_vertices_approx(spark: SparkSession, tables_dir: str, lg_k: int = 1
 
 def mutual_link_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts joined by mutual links, labelled with the smallest name of their circle."""
-    return E.connected_components(E.mutual_pairs(valid_edges(spark, tables_dir)))
+    return connected_components(E.mutual_pairs(valid_edges(spark, tables_dir)))
 
 
 def link_reciprocity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

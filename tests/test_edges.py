@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from kestrel.operators import edges as E
+from kestrel.operators.components import connected_components
 from kestrel.operators.ordering import repeat_rows, with_position
 
 SCHEMA = "src string, dst string"
@@ -149,7 +150,7 @@ def test_connected_components_on_a_chain_and_a_star(spark):
     chain = [(f"v{i:03d}", f"v{i + 1:03d}") for i in range(60)]
     star = [("hub", f"s{i}") for i in range(20)]
     pairs = spark.createDataFrame(chain + star + [("p", "q")], "a string, b string")
-    got = {r.vertex: r.component for r in E.connected_components(pairs).collect()}
+    got = {r.vertex: r.component for r in connected_components(pairs).collect()}
     assert got == union_find(chain + star + [("p", "q")])
 
 
@@ -159,7 +160,7 @@ def test_mutual_groups_equal_union_find(spark, edges):
     c = set(edges)
     mutual = {(min(s, d), max(s, d)) for s, d in c if s != d and (d, s) in c}
     df = frame(spark, edges)
-    got = {r.vertex: r.component for r in E.connected_components(E.mutual_pairs(df)).collect()}
+    got = {r.vertex: r.component for r in connected_components(E.mutual_pairs(df)).collect()}
     assert got == union_find(sorted(mutual))
 
 
@@ -179,13 +180,6 @@ def test_repeat_rows_numbers_copies(spark):
 
 def test_connected_components_of_nothing(spark):
     empty = spark.createDataFrame([], "a string, b string")
-    assert E.connected_components(empty).count() == 0
+    assert connected_components(empty).count() == 0
     loops_only = spark.createDataFrame([("x", "x")], "a string, b string")
-    assert E.connected_components(loops_only).count() == 0
-
-
-def test_component_tables_live_under_the_checkpoint_folder(spark):
-    pairs = spark.createDataFrame([("a", "b")], "a string, b string")
-    E.connected_components(pairs, scratch_db="cc_location_check").collect()
-    location = spark.sql("DESCRIBE DATABASE cc_location_check").where("info_name = 'Location'").first().info_value
-    assert location.replace("file:", "").startswith(spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    assert connected_components(loops_only).count() == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.plans import library, links
+from kestrel.plans import library, links, text
 from kestrel.plans.registry import JOBS
 
 LAZY = [
@@ -55,22 +55,10 @@ def test_year_table_is_partitioned(spark, sf001):
     assert "PartitionFilters: [isnotnull(year" in text
 
 
-def test_label_propagation_on_bucketed_tables_shuffles_once(spark):
-    from kestrel.operators.edges import propagate_labels
-    from kestrel.sinks.catalog import ensure_database
-
-    ensure_database(spark, "plantest")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = spark.createDataFrame([(f"v{i}", f"v{(i * 7) % 50}") for i in range(50)], "u string, v string")
-    edges.repartition(n, "v").write.bucketBy(n, "v").sortBy("v").format("parquet").saveAsTable("plantest.cc_edges")
-    labels = edges.selectExpr("u AS vertex", "u AS label").distinct()
-    labels.repartition(n, "vertex").write.bucketBy(n, "vertex").sortBy("vertex").format("parquet").saveAsTable("plantest.cc_labels")
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        step = propagate_labels(spark.table("plantest.cc_edges"), spark.table("plantest.cc_labels"))
-        text = step._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert text.count("Exchange hashpartitioning") == 1
-    assert text.count("Bucketed: true") == 3
+def test_lines_are_not_shuffled_before_decoding(spark, sf001):
+    for query in (links.one_way_links, text.word_counts_space):
+        assert "RoundRobinPartitioning" not in plan(query(spark, sf001))
+
+
+def test_author_lookup_reaches_the_scans(spark, sf001):
+    assert plan(library.author_by_id(spark, sf001)).count("EqualTo(author_id,au0000000001)") == 2

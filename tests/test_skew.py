@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import edges as E
 from kestrel.operators import records as R
+from kestrel.operators.components import connected_components
 from kestrel.operators.keyed import latest_by_key
 
 SKEW_CONF = {
@@ -50,6 +51,18 @@ def test_hot_order_key_join(skew_session):
     assert all(r.fields[2] == "first" for r in flat if r.key == "hot")
 
 
+def test_hot_order_key_is_split(skew_session):
+    spark = skew_session
+    hot = F.when(F.col("id") % 6 > 0, "hot").otherwise(F.concat(F.lit("k"), F.col("id")))
+    tag = F.when(F.col("id") % 1000 == 1, "order").otherwise("line_item")
+    text = F.sha2(F.col("id").cast("string"), 256)
+    rows = spark.range(36_000).repartition(8).select(F.col("id").alias("line_id"), F.array(tag, hot, text).alias("fields"))
+    recs = R.tagged_records(rows)
+    for joined in (R.join_tagged(recs, "order"), R.join_tagged_flat(recs, "order"), R.orphan_children(recs, "order")):
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_key_latest_write(skew_session):
     spark = skew_session
     rows = [(i, 1, f"v{i}") for i in range(5000)] + [(5000 + i, 2 + i % 100, f"w{i}") for i in range(10_000)]
@@ -67,5 +80,5 @@ def test_hub_account_reciprocity(skew_session):
     assert sum(n for (s, d), n in one_way.items() if d == "hub") == 2000
     acct = {r.account: r for r in E.account_reciprocity(df).collect()}
     assert (acct["hub"].n_in, acct["hub"].n_out, acct["hub"].n_out_returned) == (4000, 2000, 2000)
-    labels = {r.vertex: r.component for r in E.connected_components(E.mutual_pairs(df)).collect()}
+    labels = {r.vertex: r.component for r in connected_components(E.mutual_pairs(df)).collect()}
     assert set(labels.values()) == {"hub"} and len(labels) == 2001
