@@ -26,6 +26,9 @@ STRING_ARRAY_PATTERN = (
     + _WS + r"\]" + _WS + r"\z"
 )
 
+# The next number outside of strings (group 2) and what stands before it (group 1).
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -48,15 +51,29 @@ def decode_string_array(text) -> Column:
 
 
 def json_array(text) -> Column:
-    """The text parsed as a VARIANT when it is a JSON array, else null."""
-    v = F.try_parse_json(_col(text))
-    return F.when(F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False)), v)
+    """The text parsed as a VARIANT when it is one JSON array and nothing else, else null.
+
+    The parser stops at the end of the first value and ignores what follows. A line with
+    more after its array breaks at least one of two wrappings, in brackets or in braces.
+    """
+    c = _col(text)
+    in_list = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"z":'), c, F.lit("}")))
+    value = F.try_variant_get(in_list, "$[0]", "variant")
+    is_array = in_object.isNotNull() & F.schema_of_variant(value).startswith("ARRAY")
+    return F.when(F.coalesce(is_array, F.lit(False)), value)
 
 
-def json_element(array_variant, i: int) -> Column:
-    """Element ``i`` of a parsed JSON array (see ``json_array``) by JSON path.
+def json_element(array_variant, i: int, text) -> Column:
+    """Element ``i`` by JSON path of the array that ``json_array`` parsed from ``text``.
 
-    A string element gives its decoded value, a number, array or object its
-    JSON text; a missing element, JSON null or a non-array gives null.
+    A string element gives its decoded value, a number its text as written (``1.50``),
+    an array or object compact JSON text; a missing element, JSON null or a non-array
+    gives null.
     """
-    return F.try_variant_get(array_variant, f"$[{int(i)}]", "string")
+    path = f"$[{int(i)}]"
+    kind = F.schema_of_variant(F.try_variant_get(array_variant, path, "variant"))
+    quoted = F.try_parse_json(F.regexp_replace(_col(text), _NEXT_NUMBER, '$1"$2"'))
+    return F.when(
+        kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(quoted, path, "string")
+    ).otherwise(F.try_variant_get(array_variant, path, "string"))

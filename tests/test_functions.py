@@ -107,11 +107,30 @@ def test_split_field_keeps_empty_pieces(spark):
 
 
 def test_json_element_by_path(spark):
-    df = one_col(spark, ['["a",17]', '["a",null]', '["a",["x"]]', "['a','b']", '{"0":"a"}', '["a"]'])
-    rows = df.select(json_element(json_array("s"), 0).alias("x"), json_element(json_array("s"), 1).alias("y")).collect()
-    assert [(r.x, r.y) for r in rows] == [
-        ("a", "17"), ("a", None), ("a", '["x"]'), (None, None), (None, None), ("a", None),
-    ]
+    # made-up lines; those that give two nulls are malformed on purpose
+    cases = {
+        '["a",17]': ("a", "17"),
+        '["a",null]': ("a", None),
+        '["a",["x"]]': ("a", '["x"]'),
+        "['a','b']": (None, None),
+        '{"0":"a"}': (None, None),
+        '["a"]': ("a", None),
+        '["a","b"]x': (None, None),
+        '["a","b"] ["c"]': (None, None),
+        '["a","b"],["c"]': (None, None),
+        '["a","b"]]': (None, None),
+        '["a","b"]}': (None, None),
+        "": (None, None),
+        " [1.50, 1e2] ": ("1.50", "1e2"),
+        '[[7,"8"],-0.10]': ('[7,"8"]', "-0.10"),
+        '["1.50 \\" 2","x 3"]': ('1.50 " 2', "x 3"),
+        "[12345678901234567890123456789012345678901234567890,true]": (
+            "12345678901234567890123456789012345678901234567890", "true",
+        ),
+    }
+    df = one_col(spark, list(cases)).withColumn("a", json_array("s"))
+    rows = df.select("s", json_element("a", 0, "s").alias("x"), json_element("a", 1, "s").alias("y")).collect()
+    assert {r.s: (r.x, r.y) for r in rows} == cases
 
 
 def test_renderers(spark):
