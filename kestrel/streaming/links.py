@@ -22,6 +22,7 @@ ANSWERS = {
     "one_way": lambda s: repeat_rows(_one_way_counts(s), "n"),
     "lone": lambda s: s.where(F.col("n_ab") + F.col("n_ba") == 1).select("a", "b"),
 }
+ANSWER_SCHEMAS = {"one_way": "src string, dst string", "lone": "a string, b string"}
 
 
 def reciprocity_stream(
@@ -57,4 +58,4 @@ def reciprocity_stream(
 
     writer = summary.writeStream.outputMode("complete").foreachBatch(once(publish))
     run_until_caught_up(writer, f"{checkpoint}/{answer}")
-    return table.read()
+    return table.current(ANSWER_SCHEMAS[answer])

@@ -58,4 +58,4 @@ def order_lines_join_stream(
         pairs_table.write(pairs, batch_id)
 
     run_until_caught_up(decoded.writeStream.foreachBatch(once(process)), checkpoint)
-    return pairs_table.read()
+    return pairs_table.current("child_line_id bigint, key string, parent array<string>, child array<string>")

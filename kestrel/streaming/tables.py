@@ -77,6 +77,11 @@ class VersionedTable:
         path = None if v is None else self.path_of(v)
         return None if path is None else self.spark.read.parquet(path)
 
+    def current(self, schema: str) -> DataFrame:
+        """The latest version, or no rows of ``schema`` before the first one."""
+        table = self.read()
+        return self.spark.createDataFrame([], schema) if table is None else table
+
     def write(self, df: DataFrame, version: int) -> None:
         path = _attempt_path(self.root, "v", version)
         df.write.mode("errorifexists").parquet(path)

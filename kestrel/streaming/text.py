@@ -35,7 +35,7 @@ def word_count_stream(
         table.write(batch, batch_id)
 
     run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return table.read()
+    return table.current("word string, n bigint")
 
 
 def word_index_stream(
@@ -61,4 +61,4 @@ def word_index_stream(
         table.write(postings_from_counts(batch, distinct=True), batch_id)
 
     run_until_caught_up(pairs.writeStream.outputMode("complete").foreachBatch(publish), f"{checkpoint}/index")
-    return table.read()
+    return table.current("word string, docs array<string>")

@@ -30,6 +30,20 @@ def link_rows(pairs, start):
     return out
 
 
+def test_streams_without_any_landed_file_return_no_rows(spark, scratch):
+    streams = {
+        ("word", "n"): text.word_count_stream,
+        ("word", "docs"): text.word_index_stream,
+        ("src", "dst"): links.reciprocity_stream,
+        ("child_line_id", "key", "parent", "child"): records.order_lines_join_stream,
+    }
+    for columns, stream in streams.items():
+        landing, out, ckpt = folders(scratch)
+        os.mkdir(landing)
+        found = stream(spark, landing, out, ckpt)
+        assert tuple(found.columns) == columns and found.isEmpty()
+
+
 def test_one_way_links_follow_later_lines(spark, scratch):
     # made-up link lines, one of them deliberately not JSON
     landing, out, ckpt = folders(scratch)
