@@ -34,7 +34,7 @@ def approx_distinct(
 def heavy_hitters(items: DataFrame, col: str, min_share: float) -> DataFrame:
     """``(col, share_est)`` for items making up at least ``min_share`` of all rows."""
     counts = items.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    total = items.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("_n")).scalar()
     threshold = F.lit(str(min_share)).cast("decimal(38,18)") * total
     return counts.where(F.col("_n") >= threshold).select(
         col, (F.col("_n") / total).cast("double").alias("share_est")

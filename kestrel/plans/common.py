@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kestrel.config import output_root, run_id
 from kestrel.functions.json_lines import is_string_array, strip_one_cr
+from kestrel.scratch import stored
+from kestrel.sinks.text import refuse_existing, write_lines
 from kestrel.sources.lines import decode_lines, read_line_table
 
 
@@ -16,13 +18,17 @@ def decoded(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 
 def valid_fields(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """``line_id, source_file, fields`` of the valid lines of a raw line table."""
+    return fields_of_lines(read_line_table(spark, tables_dir, table))
+
+
+def fields_of_lines(lines: DataFrame) -> DataFrame:
     """``line_id, source_file, fields`` of the valid lines only.
 
     The validity test runs once, as a filter that reaches the scan; the
     surviving lines are then decoded without testing them again.
     """
-    lines = read_line_table(spark, tables_dir, table).withColumn("_text", strip_one_cr("line"))
-    return lines.where(is_string_array("_text")).select(
+    return lines.withColumn("_text", strip_one_cr("line")).where(is_string_array("_text")).select(
         "line_id", "source_file", F.from_json("_text", "array<string>").alias("fields")
     )
 
@@ -49,3 +55,19 @@ def job_folder(spark: SparkSession, job: str, out: str | None) -> str:
 def stamped_base(spark: SparkSession, job: str, out: str | None) -> str:
     """Base path that a run stamp is appended to: ``<out or job folder>/OUT``."""
     return (out or f"{output_root(spark)}/{job}") + "/OUT"
+
+
+def publish(lines: DataFrame, target: str, rejected: DataFrame | None = None) -> DataFrame:
+    """Write a job's ``line`` rows as text to the new folder ``target`` and return them.
+
+    The rows are computed once and stored; the text and the returned rows both come from
+    there. ``rejected`` rows go to ``<target>_rejected``. An existing folder is an error
+    before anything is computed.
+    """
+    spark = lines.sparkSession
+    refuse_existing(spark, target, target + "_rejected")
+    lines = stored(lines, "lines")
+    write_lines(lines, target)
+    if rejected is not None:
+        rejected.write.mode("errorifexists").parquet(target + "_rejected")
+    return lines

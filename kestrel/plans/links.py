@@ -20,9 +20,9 @@ from kestrel.operators.components import connected_components
 from kestrel.operators.ordering import repeat_rows, with_position
 from kestrel.operators.sketches import approx_distinct
 from kestrel.operators.text import top_words
-from kestrel.plans.common import decoded, job_folder, stamped_base, valid_edges
+from kestrel.plans.common import decoded, job_folder, publish, stamped_base, valid_edges
 from kestrel.sinks.catalog import load_lines_table, materialize, overwrite_table
-from kestrel.sinks.text import run_stamped_path, write_lines
+from kestrel.sinks.text import refuse_existing, run_stamped_path, write_lines
 from kestrel.sources.lines import quarantine, read_line_table
 
 LINK_TABLE = "link_lines"
@@ -138,8 +138,8 @@ def account_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.account_reciprocity(valid_edges(spark, tables_dir))
 
 
-def _quarantine_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
-    quarantine(decoded(spark, tables_dir, LINK_TABLE)).write.mode("errorifexists").parquet(folder)
+def _rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantine(decoded(spark, tables_dir, LINK_TABLE))
 
 
 def lone_link_pairs_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -148,30 +148,24 @@ def lone_link_pairs_job(spark: SparkSession, tables_dir: str, out: str | None =
     Invalid lines go to ``<folder>_rejected``. Returns the written lines.
     """
     target = run_stamped_path(stamped_base(spark, "lone_link_pairs_job", out))
-    _quarantine_to(spark, tables_dir, target + "_rejected")
     lines = lone_link_pairs(spark, tables_dir).select(tab_line(pair_label("a", "b"), F.lit("0")).alias("line"))
-    write_lines(lines, target)
-    return lines
+    return publish(lines, target, _rejected(spark, tables_dir))
 
 
 def lone_link_pairs_tuple_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write ``(a - b,1)`` for each lone pair to a run-stamped ``OUT_<UTC time>`` folder."""
     target = run_stamped_path(stamped_base(spark, "lone_link_pairs_tuple_job", out))
-    _quarantine_to(spark, tables_dir, target + "_rejected")
     lines = lone_link_pairs(spark, tables_dir).select(tuple_line(pair_label("a", "b"), F.lit("1")).alias("line"))
-    write_lines(lines, target)
-    return lines
+    return publish(lines, target, _rejected(spark, tables_dir))
 
 
 def surplus_links_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write ``src dst<TAB>non-symmetric`` for each surplus link to a new folder."""
     target = job_folder(spark, "surplus_links_job", out)
-    _quarantine_to(spark, tables_dir, target + "_rejected")
     lines = surplus_links(spark, tables_dir).select(
         tab_line(pair_label("src", "dst", " "), F.lit("non-symmetric")).alias("line")
     )
-    write_lines(lines, target)
-    return lines
+    return publish(lines, target, _rejected(spark, tables_dir))
 
 
 def one_way_links_sorted_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -182,24 +176,32 @@ def one_way_links_sorted_job(spark: SparkSession, tables_dir: str, out: str | No
     range partitioning of the sort can split even one link repeated very often.
     """
     target = job_folder(spark, "one_way_links_sorted_job", out)
-    _quarantine_to(spark, tables_dir, target + "_rejected")
+    refuse_existing(spark, target, target + "_rejected")
     copies = repeat_rows(E.one_way_counts(valid_edges(spark, tables_dir)), "n", index_col="copy")
     rows = with_position(copies, ["src", "dst", "copy"])
     lines = rows.select(F.col("pos").cast("long").alias("pos"), tuple_line("src", "dst").alias("line"))
-    write_lines(lines, target)
+    write_lines(lines, target)  # in the order of the checkpointed sort
+    _rejected(spark, tables_dir).write.mode("errorifexists").parquet(target + "_rejected")
     return lines
 
 
+# A null never matches, so rows with one skip the join, where they would all meet in one task.
 SQL_ONE_WAY_BY_JSON_PATH = """
 SELECT e.n1, e.n2
 FROM {edges} e
 LEFT ANTI JOIN {edges} r ON e.n1 = r.n2 AND e.n2 = r.n1
+WHERE e.n1 IS NOT NULL AND e.n2 IS NOT NULL
+UNION ALL
+SELECT n1, n2 FROM {edges} WHERE n1 IS NULL OR n2 IS NULL
 """
 
 SQL_MINUS_MUTUAL_BY_SPLIT = """
 SELECT e.lft, e.rght
 FROM {edges} e
 LEFT ANTI JOIN {edges} r ON e.lft = r.rght AND e.rght = r.lft
+WHERE e.lft IS NOT NULL AND e.rght IS NOT NULL
+UNION ALL
+SELECT lft, rght FROM {edges} WHERE lft IS NULL OR rght IS NULL
 """
 
 
@@ -216,8 +218,10 @@ def one_way_links_table_job(
     3. Select the rows that no row reverses; a null never matches.
     """
     lines = load_link_lines_table(spark, tables_dir, lines_table)
-    arrays = lines.select(json_array("line").alias("_arr"))
-    edges = arrays.select(json_element("_arr", 0).alias("n1"), json_element("_arr", 1).alias("n2"))
+    arrays = lines.select("line", json_array("line").alias("_arr"))
+    edges = arrays.select(
+        json_element("_arr", 0, "line").alias("n1"), json_element("_arr", 1, "line").alias("n2")
+    )
     overwrite_table(edges, edges_table)
     return spark.sql(SQL_ONE_WAY_BY_JSON_PATH.format(edges=edges_table))
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.render import encode_records, tab_line, tuple_line
 from kestrel.operators import records as R
-from kestrel.plans.common import decoded, job_folder, stamped_base, valid_fields
+from kestrel.plans.common import decoded, job_folder, publish, stamped_base, valid_fields
 from kestrel.sinks.catalog import overwrite_table
-from kestrel.sinks.text import run_stamped_path, write_lines
+from kestrel.sinks.text import run_stamped_path
 from kestrel.sources.lines import quarantine
 
 RECORD_TABLE = "record_lines"
@@ -64,34 +64,28 @@ def duplicate_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.duplicate_parents(records(spark, tables_dir), PARENT_TAG)
 
 
-def _quarantine_records(spark: SparkSession, tables_dir: str, folder: str) -> None:
-    quarantine(decoded(spark, tables_dir, RECORD_TABLE)).write.mode("errorifexists").parquet(folder)
+def _rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantine(decoded(spark, tables_dir, RECORD_TABLE))
 
 
 def order_lines_join_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write ``key<TAB>[parent][child]`` lines to a run-stamped ``OUT_<UTC time>`` folder."""
     target = run_stamped_path(stamped_base(spark, "order_lines_join_job", out))
-    _quarantine_records(spark, tables_dir, target + "_rejected")
     pairs = order_line_pairs(spark, tables_dir)
     lines = pairs.select(tab_line("key", encode_records("parent", "child")).alias("line"))
-    write_lines(lines, target)
-    return lines
+    return publish(lines, target, _rejected(spark, tables_dir))
 
 
 def order_lines_join_tuple_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write ``(key,[parent][child])`` lines to a run-stamped ``OUT_<UTC time>`` folder."""
     target = run_stamped_path(stamped_base(spark, "order_lines_join_tuple_job", out))
-    _quarantine_records(spark, tables_dir, target + "_rejected")
     pairs = order_line_pairs(spark, tables_dir)
     lines = pairs.select(tuple_line("key", encode_records("parent", "child")).alias("line"))
-    write_lines(lines, target)
-    return lines
+    return publish(lines, target, _rejected(spark, tables_dir))
 
 
 def order_lines_flat_join_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write one flat JSON array (first order's fields, then the record's) per line."""
     target = job_folder(spark, "order_lines_flat_join_job", out)
-    _quarantine_records(spark, tables_dir, target + "_rejected")
     lines = order_line_flat_pairs(spark, tables_dir).select(F.to_json("fields").alias("line"))
-    write_lines(lines, target)
-    return lines
+    return publish(lines, target, _rejected(spark, tables_dir))

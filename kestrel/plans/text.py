@@ -16,9 +16,10 @@ from kestrel.functions.render import colon_line, format_postings, tab_line, tupl
 from kestrel.functions.tokens import delimiter_tokens, space_tokens, whitespace_tokens, word_tokens
 from kestrel.operators import text as T
 from kestrel.operators.sketches import approx_distinct, heavy_hitters
-from kestrel.plans.common import decoded, job_folder, stamped_base, valid_docs
+from kestrel.plans.common import decoded, job_folder, publish, stamped_base, valid_docs
+from kestrel.scratch import stored
 from kestrel.sinks.catalog import load_lines_table, overwrite_table
-from kestrel.sinks.text import run_stamped_path, write_lines
+from kestrel.sinks.text import refuse_existing, run_stamped_path, write_lines
 from kestrel.sources.lines import quarantine, read_line_table
 
 TEXT_TABLE = "text_lines"
@@ -87,28 +88,24 @@ def heavy_hitter_words(spark: SparkSession, tables_dir: str, min_share: float =
     return heavy_hitters(words, "word", min_share)
 
 
-def _write_counts(lines: DataFrame, spark: SparkSession, job: str, out: str | None) -> DataFrame:
-    write_lines(lines, job_folder(spark, job, out))
-    return lines
-
-
 def word_count_whitespace_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write ``token<TAB>count`` lines for whitespace tokens to a new folder."""
     lines = word_counts_whitespace(spark, tables_dir).select(tab_line("word", "n").alias("line"))
-    return _write_counts(lines, spark, "word_count_whitespace_job", out)
+    return publish(lines, job_folder(spark, "word_count_whitespace_job", out))
 
 
 def word_count_space_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write ``token<TAB>count`` lines for single-space tokens to a new folder."""
     lines = word_counts_space(spark, tables_dir).select(tab_line("word", "n").alias("line"))
-    return _write_counts(lines, spark, "word_count_space_job", out)
+    return publish(lines, job_folder(spark, "word_count_space_job", out))
 
 
 def word_count_space_tuple_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write ``(token,count)`` lines to a new folder and ``token: count`` lines to a
     second folder beside it (``<folder>_listing``)."""
-    counts = word_counts_space(spark, tables_dir)
     folder = job_folder(spark, "word_count_space_tuple_job", out)
+    refuse_existing(spark, folder, folder + "_listing")
+    counts = stored(word_counts_space(spark, tables_dir), "word_counts")
     lines = counts.select(tuple_line("word", "n").alias("line"))
     write_lines(lines, folder)
     write_lines(counts.select(colon_line("word", "n").alias("line")), folder + "_listing")
@@ -158,36 +155,30 @@ def quarantine_doc_lines(spark: SparkSession, tables_dir: str, table: str = "doc
     return overwrite_table(quarantine(decoded(spark, tables_dir, DOC_TABLE)), table)
 
 
-def _quarantine_docs(spark: SparkSession, tables_dir: str, folder: str) -> None:
-    quarantine(decoded(spark, tables_dir, DOC_TABLE)).write.mode("errorifexists").parquet(folder)
+def _rejected_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantine(decoded(spark, tables_dir, DOC_TABLE))
 
 
 def word_index_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write ``word<TAB>d1, d1, d2, `` lines (one name per occurrence, each followed
     by ``, ``) to a run-stamped ``OUT_<UTC time>`` folder."""
     target = run_stamped_path(stamped_base(spark, "word_index_job", out))
-    _quarantine_docs(spark, tables_dir, target + "_rejected")
     index = word_index_occurrences(spark, tables_dir)
     lines = index.select(tab_line("word", format_postings("docs", "trailing")).alias("line"))
-    write_lines(lines, target)
-    return lines
+    return publish(lines, target, _rejected_docs(spark, tables_dir))
 
 
 def word_index_tuple_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write ``(word,d1, d1, d2)`` lines to a run-stamped ``OUT_<UTC time>`` folder."""
     target = run_stamped_path(stamped_base(spark, "word_index_tuple_job", out))
-    _quarantine_docs(spark, tables_dir, target + "_rejected")
     index = word_index_occurrences(spark, tables_dir)
     lines = index.select(tuple_line("word", format_postings("docs", "plain")).alias("line"))
-    write_lines(lines, target)
-    return lines
+    return publish(lines, target, _rejected_docs(spark, tables_dir))
 
 
 def token_document_index_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write ``token<TAB>[d1, d2]`` lines (distinct sorted documents) to a new folder."""
     target = job_folder(spark, "token_document_index_job", out)
-    _quarantine_docs(spark, tables_dir, target + "_rejected")
     index = word_index_documents(spark, tables_dir)
     lines = index.select(tab_line("word", format_postings("docs", "bracketed")).alias("line"))
-    write_lines(lines, target)
-    return lines
+    return publish(lines, target, _rejected_docs(spark, tables_dir))

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.render import colon_line, tab_line, tuple_line
@@ -31,6 +32,18 @@ def run_stamped_path(path: str, at: _dt.datetime | None = None) -> str:
     return f"{path}_{at.strftime('%Y-%m-%d.%H-%M-%S')}"
 
 
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Raise ``FileExistsError`` if one of the folders exists, before a job computes anything."""
+    for path in paths:
+        try:
+            spark.read.text(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            raise FileExistsError(path)
+
+
 def write_lines(
     df: DataFrame,
     path: str,
