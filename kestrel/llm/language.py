@@ -172,8 +172,11 @@ def labelled_pieces(
             ),
         ).alias("pieces"),
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn"))
-    return rows.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "pieces")
+    rows = rows.withColumn("part", F.pmod("drawn", F.lit(16)))
+    for group in (["lang", "part"], ["lang"]):  # the first of each part, so that no task reads a whole language
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("drawn"))
+        rows = rows.withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+    return rows.select("lang", "pieces")
 
 
 def fit_language_network(
