@@ -23,8 +23,12 @@ _ROW = "__row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Tell rows apart that repeat an id, by their place in the stored table."""
-    return docs.withColumn(_ROW, F.monotonically_increasing_id())
+    """Tell rows apart that repeat an id, by a number each.
+
+    The numbers follow from how a scan is split, which changes with the cores at hand, so they
+    are stored with the rows and every later job reads the same ones.
+    """
+    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered_rows")
 
 
 def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -50,3 +51,18 @@ def test_stages_on_odd_documents(spark):
     assert len(texts[1]) == len({"".join(t.split()) for t in texts[0]}) and len(texts[2]) == len(texts[1])
     assert "mail me: <email>" in texts[3]
     assert docs.where("piece = 0").count() == len(texts[3])
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_copies_are_dropped_when_the_cluster_grows_between_jobs(spark, stage):
+    """Made-up texts in several files, which are first read as one split and then as many."""
+    texts = [" ".join(f"w{k}x{i}" for i in range(20)) for k in range(40)]
+    rows = [(k, text, "en", None, None, None) for k, text in enumerate(texts + texts[:20])]
+    docs = stored(odd(spark, rows).repartition(6, "doc_id"))
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        left = stage(spark, docs, "")
+        spark.conf.set("spark.sql.files.minPartitionNum", "64")
+        assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == list(enumerate(texts))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
