@@ -134,27 +134,40 @@ def test_insults_in_labelled_sentences(spark):
     assert docs.select(F.max(toxicity.toxicity(nothing, "text"))).first()[0] < 0.5
 
 
-def test_losses_of_small_models(spark):
-    texts = ["abca bc", "abc", "", None, "é!\nab"]
+@pytest.mark.parametrize("frequent", [2, 1000])
+def test_losses_of_small_models(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "_FREQUENT", frequent)
+    texts = ["abca bc, Abca bc", "abc bc", "", None, "é!\nab bc bc", "мир и мир", "日本日"]
+    words = [["abca", "bc", ",", "abca", "bc"], ["abc", "bc"], [], [], ["é", "!", "ab", "bc", "bc"], ["мир", "и", "мир"], ["日", "本", "日"]]
     docs = odd(spark, [(k, t, None, None, None, None) for k, t in enumerate(texts)])
     found = {r["doc_id"]: r for r in language_model.cross_entropy_difference(docs, docs.where("doc_id < 2")).collect()}
-    grams = {}
-    for k, text in enumerate(texts):
-        codes = [int(language_model.CLASS_OF[b]) for b in b"\n\n\n" + (text or "").encode()]
-        grams[k] = [tuple(codes[i : i + 4]) for i in range(len(codes) - 3)]
-    for name, members in (("target_loss", [0, 1]), ("background_loss", range(5))):
+    assert [found[k]["n_tokens"] for k in range(7)] == [len(w) for w in words]
+    grams = [list(zip(["", *w], w)) for w in words]
+    vocabulary = len({w for some in words for w in some})
+    for name, members in (("target_loss", [0, 1]), ("background_loss", range(7))):
         count = Counter(g for k in members for g in grams[k])
 
         def chance(gram, count=count):
-            p = 1 / language_model.CLASSES
-            for start in (3, 2, 1, 0):
-                same = sum(n for g, n in count.items() if g[start:] == gram[start:])
-                p = (same + 8 * p) / (sum(n for g, n in count.items() if g[start:3] == gram[start:3]) + 8)
+            p = 1 / vocabulary
+            for start in (1, 0):
+                after = Counter()
+                for g, n in count.items():
+                    after[g[1]] += n * (g[start:1] == gram[start:1])
+                kinds = sum(n > 0 for n in after.values())
+                p = (max(after[gram[1]] - 1, 0) + (8 + kinds) * p) / (after.total() + 8)
             return p
 
-        for k in grams:
-            loss = -sum(math.log(chance(g)) for g in grams[k]) / max(1, len(grams[k]))
-            assert found[k][name] == pytest.approx(loss, abs=1e-4)
+        for k, own in enumerate(grams):
+            loss = -sum(math.log(chance(g)) for g in own) / max(1, len(own))
+            assert found[k][name] == pytest.approx(loss, abs=1e-6)
+
+
+def test_words_of_other_scripts_tell_documents_apart(spark):
+    """Made-up Greek texts from the same letters; the two kinds differ only in their words."""
+    kinds = ["νόμος μόνος", "μόνσς νόμσς"]
+    docs = odd(spark, [(k, " ".join([kinds[k % 2]] * 5), None, None, None, None) for k in range(40)])
+    found = language_model.cross_entropy_difference(docs, docs.where("doc_id < 20 and doc_id % 2 = 0")).collect()
+    assert max(r["score"] for r in found if r["doc_id"] % 2 == 0) < min(r["score"] for r in found if r["doc_id"] % 2) - 1
 
 
 @pytest.fixture(scope="module")
