@@ -2,9 +2,10 @@
 
 The graph starts from vectors that fall close together along random directions. It is then
 improved in rounds of joins: the neighbours of a vector are introduced to each other, and
-each keeps the nearest it has met. A query walks the finished graph greedily: it keeps a pool
+each keeps the nearest it has met, until hardly any link changes. A query walks the finished graph greedily: it keeps a pool
 of the nearest vectors found so far and looks at the neighbours of those, until the pool has
-no vector left whose neighbours it hasn't seen.
+no vector left whose neighbours it hasn't seen. The size of the pool follows from the recall
+that some of the queries reach, compared with a scan of all vectors.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from kestrel.llm.tables import read_table
 from kestrel.scratch import stored
 
 _BLOCK = 1024
-_LINKS = "id long, other long, gap double"
+_SETTLED = 0.01  # the share of new links at which a graph counts as finished
+_LINKS = "id long, other long, gap double, new boolean"
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -46,8 +48,8 @@ def _gaps(block: np.ndarray) -> np.ndarray:
 
 
 def _nearest(links: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest distinct others of each vector."""
-    links = links.groupBy("id", "other").agg(F.min("gap").alias("gap"))
+    """The ``k`` nearest distinct others of each vector; a link is new if it's new wherever it is given."""
+    links = links.groupBy("id", "other").agg(F.min("gap").alias("gap"), F.min("new").alias("new"))
     place = F.row_number().over(Window.partitionBy("id").orderBy("gap", "other"))
     return links.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
@@ -76,7 +78,7 @@ def first_links(vectors: DataFrame, k: int, views: int, seed: int = 3) -> DataFr
                     np.fill_diagonal(gaps, np.inf)
                     near = np.argpartition(gaps, min(k, len(ids) - 1) - 1, axis=1)[:, : min(k, len(ids) - 1)]
                     rows = np.repeat(np.arange(len(ids)), near.shape[1])
-                    yield pd.DataFrame({"id": ids[rows], "other": ids[near.reshape(-1)], "gap": gaps[rows, near.reshape(-1)].astype(float)})
+                    yield pd.DataFrame({"id": ids[rows], "other": ids[near.reshape(-1)], "gap": gaps[rows, near.reshape(-1)].astype(float), "new": True})
 
     sorted_views = (
         vectors.select("id", "vector", F.posexplode(sides("vector")).alias("view", "side"))
@@ -93,7 +95,7 @@ def introduced(links: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     A vector brings together those it links to and the ``k`` nearest of those that link to it.
     A link is proposed only if it is nearer than the farthest one that its end has.
     """
-    back = _nearest(links.select(F.col("other").alias("id"), F.col("id").alias("other"), "gap"), k)
+    back = _nearest(links.select(F.col("other").alias("id"), F.col("id").alias("other"), "gap", "new"), k)
     meetings = links.union(back).select(F.col("id").alias("host"), F.col("other").alias("id")).distinct()
     reach = links.groupBy("id").agg(F.when(F.count("*") >= k, F.max("gap")).otherwise(float("inf")).alias("reach"))
     guests = vectors.join(reach, "id").select("id", "reach", F.col("vector").cast("array<float>").alias("vector"))
@@ -122,48 +124,74 @@ def introduced(links: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 rows = groups[at : at + 256, None] + np.arange(size)
                 gaps = _gaps(vectors[rows])
                 gaps[:, np.arange(size), np.arange(size)] = np.inf
-                few = min(6, size - 1)
+                few = min(k, size - 1)  # a vector keeps k links, so it can't keep more from one meeting
                 near = np.argpartition(gaps, few - 1, axis=2)[:, :, :few]
                 gap = np.take_along_axis(gaps, near, axis=2)
                 good = gap < reach[rows][:, :, None]
                 group, member, _ = np.nonzero(good)
-                yield pd.DataFrame({"id": ids[rows[group, member]], "other": ids[rows[group, near[good]]], "gap": gap[good].astype(float)})
+                yield pd.DataFrame({"id": ids[rows[group, member]], "other": ids[rows[group, near[good]]], "gap": gap[good].astype(float), "new": True})
 
     return meetings.select("host", "id", "reach", "vector").mapInPandas(introduce, _LINKS)
 
 
-def neighbour_graph(vectors: DataFrame, k: int = 20, views: int = 12, rounds: int = 3) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, k: int = 20, views: int = 12) -> DataFrame:
     """Links ``(id, other, gap)`` from every vector to about its ``k`` nearest."""
     links = stored(first_links(vectors, k, views), "links")
-    for _ in range(rounds):
-        links = stored(_nearest(links.union(introduced(links, vectors, k)), k), "links")
-    return links
+    while True:
+        links = stored(_nearest(links.withColumn("new", F.lit(False)).union(introduced(links, vectors, k)), k), "links")
+        changed = links.agg(F.count_if("new").alias("new"), F.count("*").alias("every")).first()
+        if changed["new"] <= _SETTLED * changed["every"]:
+            return links.drop("new")
 
 
-def search_graph(queries: DataFrame, vectors: DataFrame, links: DataFrame, pool: int = 128, rounds: int = 12) -> DataFrame:
+def scanned(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of all vectors, itself included, for each of a few queries: ``(query, id, gap)``."""
+    asked = vectors.join(queries.select("id"), "id", "left_semi").toPandas()
+    names, wanted = asked["id"].to_numpy(), asked["vector"].to_list()
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                ids, every, near = batch["id"].to_numpy(), np.stack(batch["vector"].to_list()), min(k, len(batch))
+                for name, vector in zip(names, wanted):
+                    gaps = np.sqrt(((every - vector) ** 2).sum(axis=1))
+                    best = np.argpartition(gaps, near - 1)[:near]
+                    yield pd.DataFrame({"query": name, "id": ids[best], "gap": gaps[best]})
+
+    place = F.row_number().over(Window.partitionBy("query").orderBy("gap", "id"))
+    return vectors.select("id", "vector").mapInPandas(scan, "query long, id long, gap double").withColumn("place", place).where(F.col("place") <= k).drop("place")
+
+
+def search_graph(queries: DataFrame, vectors: DataFrame, links: DataFrame, pool: int = 128) -> DataFrame:
     """Greedy search for each query, a vector of the graph: ``(query, id, gap)`` for its pool of nearest.
 
     ``queries`` holds ids of ``vectors``. In each round all vectors of a pool that are new in
-    it show their links, followed both ways; the search ends when no pool has changed, or after
-    ``rounds``.
+    it show their links, followed both ways; the search ends when no pool has changed.
     """
     asked = stored(vectors.join(queries.select("id"), "id", "left_semi").select(F.col("id").alias("query"), F.col("vector").alias("wanted")), "queries")
     both = stored(links.select("id", "other").union(links.select("other", "id")).distinct(), "both_ways")
     best = Window.partitionBy("query").orderBy("gap", "id")
     found = asked.select("query", F.col("query").alias("id"), F.lit(0.0).alias("gap"), F.lit(True).alias("new"))
-    for _ in range(rounds):
+    while True:
         seen = found.where("new").join(both, "id").select("query", F.col("other").alias("id")).distinct()
         seen = seen.join(found.select("query", "id"), ["query", "id"], "left_anti")
         measured = seen.join(vectors, "id").join(asked, "query").select("query", "id", distance("vector", "wanted").alias("gap"), F.lit(True).alias("new"))
         merged = found.withColumn("new", F.lit(False)).union(measured)
         found = stored(merged.withColumn("place", F.row_number().over(best)).where(F.col("place") <= pool).drop("place"), "pools")
         if found.where("new").isEmpty():
-            break
-    return found.select("query", "id", "gap")
+            return found.select("query", "id", "gap")
 
 
 def nearest_neighbours(
-    rows: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "vector", graph_links: int = 20, pool: int = 128
+    rows: DataFrame,
+    queries: Column,
+    k: int = 10,
+    id_col: str = "vec_id",
+    vector_col: str = "vector",
+    graph_links: int = 20,
+    pool: int = 128,
+    recall: float = 0.95,
+    sample: int = 100,
 ) -> DataFrame:
     """The ``k`` nearest other rows of every row for which ``queries`` (a condition on ``id``) holds.
 
@@ -171,6 +199,8 @@ def nearest_neighbours(
     distances are ordered by id. Rows with the same vector are one vector of the graph and come
     back as rows of their own. Vectors that are null, zero or not finite take no part; all
     others must have the same length. Ids are unique; of rows that repeat an id one counts.
+    The search starts with ``pool`` and doubles it until a ``sample`` of the queries finds the
+    share ``recall`` of its true neighbours.
     """
     every = stored(usable_vectors(rows, id_col, vector_col).dropDuplicates(["id"]), "vectors")
     vectors = stored(every.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector"), "distinct_vectors")
@@ -179,7 +209,14 @@ def nearest_neighbours(
     links = neighbour_graph(vectors, graph_links)
     names = stored(every.join(vectors.withColumnRenamed("id", "name"), "vector").select("id", "name"), "names")
     asked = names.where(queries)
-    pools = search_graph(asked.select(F.col("name").alias("id")).distinct(), vectors, links, pool)
+    starts = stored(asked.select(F.col("name").alias("id")).distinct(), "starts")
+    true = stored(scanned(starts.orderBy(F.xxhash64("id"), "id").limit(sample), vectors, k + 1), "true_neighbours")
+    wanted, most = true.count(), vectors.count()
+    while True:
+        pools = search_graph(starts, vectors, links, pool)
+        if pool >= most or true.join(pools, ["query", "id"], "left_semi").count() >= recall * wanted:
+            break
+        pool *= 2
     # A query needs no more than its k nearest vectors, and of each no more than k rows beside itself.
     pools = pools.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy("gap", "id"))).where(F.col("place") <= k + 1)
     copies = names.withColumn("place", F.row_number().over(Window.partitionBy("name").orderBy("id"))).where(F.col("place") <= k + 1)
