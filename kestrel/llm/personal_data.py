@@ -180,7 +180,7 @@ def _undisguised(text: str) -> Rewritten:
         return "@" if hidden or re.search(r"[0-9._%+-]\w", dotted.text[start : m.start()]) else None
 
     joined_up = dotted if _ATS.isdisjoint(words) else dotted.apply(_BARE_AT, bare_at)
-    return joined_up.apply(_BRACKET_AT, lambda m: "@") if bracket or "@" in text else joined_up
+    return joined_up.apply(_BRACKET_AT, lambda m: "@") if bracket or "@" in joined_up.text else joined_up
 
 
 def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:

@@ -56,6 +56,7 @@ def test_plain_identifiers(text):
         ("mail jane at mail dot example dot org ok", "email", "jane at mail dot example dot org"),
         ("to ｊｏｈｎ＠ｅｘａｍｐｌｅ．ｃｏｍ", "email", "ｊｏｈｎ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("to jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
+        ("to joe ＠ example.com", "email", "joe ＠ example.com"),
         ("call plus one five five five two three four five six seven now", "phone", "plus one five five five two three four five six seven"),
         ("host 192[.]168[.]0[.]12", "ip", "192[.]168[.]0[.]12"),
     ],
