@@ -28,9 +28,11 @@ from kestrel.llm.byte_bpe import vocabulary_file
 from kestrel.llm.tables import read_table
 from kestrel.scratch import stored
 
-CHUNK = 12_000_000  # characters
+CHUNK = 8_000_000  # characters
+_IN_A_PART = 30_000  # stretches
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _TOGETHER = 1000  # stretches that are tokenised in one text
+_AT_ONCE = 20  # such texts whose tokens, which are large objects, are held at once
 
 
 def coalesced(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -96,7 +98,10 @@ class TokenizerPair:
             # White space at the end of a text is tokenised otherwise than before a word.
             if len(runs[-1]) == _TOGETHER or not self.by_stretch or word[-1:].isspace():
                 runs.append([])
-        runs = [run for run in runs if run]
+        for at in range(0, len(runs), _AT_ONCE):
+            yield from self._encode_runs([run for run in runs[at : at + _AT_ONCE] if run])
+
+    def _encode_runs(self, runs: list[list[str]]) -> Iterator[tuple[int, list[int], list[int]]]:
         texts = [" ".join(run) for run in runs]
         found = self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
         for run, text, a, b in zip(runs, texts, found, self.b.encode(texts, num_threads=1)):
@@ -106,8 +111,7 @@ class TokenizerPair:
             elif len(run) == 1:
                 yield 1, [], []
             else:
-                yield from self.encode(run[: len(run) // 2])
-                yield from self.encode(run[len(run) // 2 :])
+                yield from self._encode_runs([run[: len(run) // 2], run[len(run) // 2 :]])
 
 
 @lru_cache(maxsize=1)
@@ -116,8 +120,8 @@ def _loaded(a_file: bytes, b_file: bytes) -> TokenizerPair:
     return TokenizerPair(a_file, b_file)
 
 
-class Stretches:
-    """Aligned stretches: counts, written groups and links of each; a stretch without tokens isn't ``good``."""
+class Part:
+    """Some stretches, aligned: counts, written groups and links of each; a stretch without tokens isn't ``good``."""
 
     def __init__(self, pair: TokenizerPair, words: list[str]):
         sizes = np.array([1 + len(word.encode()) for word in words], dtype=np.int64)
@@ -161,11 +165,23 @@ class Stretches:
         _, id_b, times_b, many_b = distinct(of_b)
         each = many_b[group_a]
         partner = _ragged((np.cumsum(many_b) - many_b)[group_a], each)
-        self.pairs, self.link_pair = np.unique(np.repeat(id_a, each) << 32 | id_b[partner], return_inverse=True)
+        self.links = np.repeat(id_a, each) << 32 | id_b[partner]
         self.link_times = np.repeat(times_a, each) * times_b[partner]
-        links = np.bincount(word_of_group[np.repeat(group_a, each)], minlength=len(words))
-        self.link_start = np.concatenate([[0], np.cumsum(links)])
-        self.counts = np.vstack([self.counts, _sums(self.link_times, self.link_start)])
+        self.many = np.bincount(word_of_group[np.repeat(group_a, each)], minlength=len(words))
+
+
+class Stretches:
+    """All stretches of a chunk, aligned part by part, with the distinct pairs of ids that their links join."""
+
+    def __init__(self, pair: TokenizerPair, words: list[str]):
+        parts = [Part(pair, words[k : k + _IN_A_PART]) for k in range(0, max(len(words), 1), _IN_A_PART)]
+        self.good = np.concatenate([part.good for part in parts])
+        self.written = [text for part in parts for text in part.written]
+        self.pairs, self.link_pair = np.unique(np.concatenate([part.links for part in parts]), return_inverse=True)
+        self.link_times = np.concatenate([part.link_times for part in parts])
+        self.link_start = np.concatenate([[0], np.cumsum(np.concatenate([part.many for part in parts]))])
+        counts = np.hstack([part.counts for part in parts])
+        self.counts = np.vstack([counts, _sums(self.link_times, self.link_start)])
 
 
 _CHUNK = (
