@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,13 +23,14 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.byte_bpe import vocabulary_file
+from kestrel.llm.byte_bpe import SPLIT, MergeReplay, read_ranks, vocabulary_file
 from kestrel.llm.tables import read_table
 from kestrel.scratch import stored
 
-CHUNK = 8_000_000  # characters
+CHUNK = 4_000_000  # characters
 _IN_A_PART = 30_000  # stretches
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_LONG_GAP = re.compile(r"\s{1000}")
 _TOGETHER = 1000  # stretches that are tokenised in one text
 _AT_ONCE = 20  # such texts whose tokens, which are large objects, are held at once
 
@@ -60,22 +60,16 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 class TokenizerPair:
     """Both tokenizers, the bytes of their tokens, and the text of their ids."""
 
-    def __init__(self, a_file: bytes, b_file: bytes):
+    def __init__(self, ranks: dict[bytes, int], b_file: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_str(a_file.decode("utf-8"))
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.ranks = ranks
+        self.a = Encoding("a", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=b_file)
-        # A byte-level vocabulary writes visible bytes as themselves and all others from U+0100 on.
-        alphabet = pre_tokenizers.ByteLevel.alphabet()
-        visible = sorted(ord(c) for c in alphabet if ord(c) < 0x100)
-        hidden = (b for b in range(256) if b not in visible)
-        byte_of = {chr(b): b for b in visible} | dict(zip(sorted(c for c in alphabet if ord(c) >= 0x100), hidden))
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, k in vocabulary.items():
-            self.a_bytes[k] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, k in ranks.items():
+            self.a_bytes[k] = token
         self.b_bytes = []
         for k in range(self.b.vocab_size()):
             piece = self.b.id_to_piece(k)
@@ -101,11 +95,17 @@ class TokenizerPair:
         for at in range(0, len(runs), _AT_ONCE):
             yield from self._encode_runs([run for run in runs[at : at + _AT_ONCE] if run])
 
+    def _encode_a(self, text: str) -> list[int]:
+        if not _LONG_GAP.search(text):
+            return self.a.encode_ordinary(text)
+        # The library's split runs out of stack on very long white space.
+        words = MergeReplay(self.ranks).replay([word.encode() for word in SPLIT.findall(text)])
+        return np.frombuffer(b"".join(words), dtype="<u4").tolist()
+
     def _encode_runs(self, runs: list[list[str]]) -> Iterator[tuple[int, list[int], list[int]]]:
         texts = [" ".join(run) for run in runs]
-        found = self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
-        for run, text, a, b in zip(runs, texts, found, self.b.encode(texts, num_threads=1)):
-            a = a.ids
+        for run, text, b in zip(runs, texts, self.b.encode(texts, num_threads=1)):
+            a = self._encode_a(" " + text)
             if b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == b" " + text.encode():
                 yield len(run), a, b
             elif len(run) == 1:
@@ -114,12 +114,6 @@ class TokenizerPair:
                 yield from self._encode_runs([run[: len(run) // 2], run[len(run) // 2 :]])
 
 
-@lru_cache(maxsize=1)
-def _loaded(a_file: bytes, b_file: bytes) -> TokenizerPair:
-    """One per process; its tasks come with the same files."""
-    return TokenizerPair(a_file, b_file)
-
-
 class Part:
     """Some stretches, aligned: counts, written groups and links of each; a stretch without tokens isn't ``good``."""
 
@@ -228,9 +222,9 @@ def _chunk(pair: TokenizerPair, number: int, ids: list[int | None], docs: list[n
     }
 
 
-def _chunks(docs: DataFrame, a_file: Broadcast, b_file: Broadcast, keep_groups: bool) -> DataFrame:
+def _chunks(docs: DataFrame, ranks: Broadcast, b_file: Broadcast, keep_groups: bool) -> DataFrame:
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pair = _loaded(a_file.value, b_file.value)
+        pair = TokenizerPair(ranks.value, b_file.value)
         number = TaskContext.get().partitionId() << 33
         ids, docs, known, size = [], [], {}, 0
         for batch in batches:
@@ -268,7 +262,7 @@ def _weighed(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
 def align_tokenizers(
     docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text", keep_groups: bool = False
 ) -> DataFrame:
-    """How the tokens of a byte-level BPE (A) and a SentencePiece model (B) line up in each text.
+    """How the tokens of a byte-level BPE (A, a file of ranks) and a SentencePiece model (B) line up in each text.
 
     Both read the text behind one space. Columns: ``doc_id``; ``n_a``, ``n_b`` tokens; ``n_groups``;
     ``n_links``, pairs of an A and a B token in one group; ``n_best``, links whose ids are together in
@@ -280,13 +274,11 @@ def align_tokenizers(
     byte: counts are 0 and digests empty. Repeated rows count and come back each on their own.
     Both files are read once, where the job is started, and go to the tasks with it.
     """
-    spark = docs.sparkSession
-    files = []
-    for path in (a_path, b_path):
-        with open(path, "rb") as file:
-            files.append(spark.sparkContext.broadcast(file.read()))
+    context = docs.sparkSession.sparkContext
+    with open(b_path, "rb") as file:
+        b_file = context.broadcast(file.read())
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    chunks = stored(_chunks(rows, *files, keep_groups), "aligned_chunks")
+    chunks = stored(_chunks(rows, context.broadcast(read_ranks(a_path)), b_file, keep_groups), "aligned_chunks")
     held = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "p"))
     held = held.select("chunk", "place", F.col("p.pairs").alias("pair"), F.col("p.holders").alias("n")).where("n > 0")
     totals = held.groupBy("pair").agg(F.sum("n").alias("total"))
@@ -299,5 +291,5 @@ def align_tokenizers(
 
 def tokenizer_alignment(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """How the tokens of two public vocabularies line up in every document."""
-    a_path, b_path = (vocabulary_file(name, folder) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    a_path, b_path = (vocabulary_file(name, folder) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
     return align_tokenizers(read_table(spark, tables_dir, "documents"), a_path, b_path)

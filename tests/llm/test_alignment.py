@@ -9,24 +9,34 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kestrel.llm import alignment
-from kestrel.llm.byte_bpe import vocabulary_file
+from kestrel.llm.byte_bpe import read_ranks, vocabulary_file
 from tests.llm.rows import ODD, odd
 
-FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+FILES = ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
 
 
 @pytest.fixture(scope="module")
 def pair():
-    return alignment.TokenizerPair(*(open(vocabulary_file(name), "rb").read() for name in FILES))
+    with open(vocabulary_file(FILES[1]), "rb") as model:
+        return alignment.TokenizerPair(read_ranks(vocabulary_file(FILES[0])), model.read())
 
 
-def plain_groups(pair, text):
+@pytest.fixture(scope="module")
+def library():
+    """The same vocabulary as another library reads it."""
+    found = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    found.encode_special_tokens = True
+    return found
+
+
+def plain_groups(pair, library, text):
     """Groups ``(A ids, B ids)`` of a whole text, cut where both sides have covered as many bytes."""
     if not text:
         return []
-    a = pair.a.encode(" " + text, add_special_tokens=False).ids
+    a = library.encode(" " + text, add_special_tokens=False).ids
     b = pair.b.encode(text)
     if not b"".join(pair.a_bytes[k] for k in a) == b"".join(pair.b_bytes[k] for k in b) == (" " + text).encode():
         return []
@@ -44,8 +54,8 @@ def plain_groups(pair, text):
     return groups
 
 
-def expected(pair, rows):
-    docs = [plain_groups(pair, text) for _, text in rows]
+def expected(pair, library, rows):
+    docs = [plain_groups(pair, library, text) for _, text in rows]
     links = [Counter((x, y) for a, b in groups for x in a for y in b) for groups in docs]
     holders = Counter(link for doc in links for link in doc)
     highest = Counter()
@@ -69,13 +79,13 @@ def texts():
     return rows + ["a▁b and more", "ab" * 5000, " " * 3000, " lead", "trail ", "\n x"]
 
 
-def test_whole_texts_and_stretches_agree(spark, pair, monkeypatch):
+def test_whole_texts_and_stretches_agree(spark, pair, library, monkeypatch):
     assert pair.by_stretch
     monkeypatch.setattr(alignment, "CHUNK", 3000)
     rows = [(k, text) for k, text in enumerate(texts())] + [row[:2] for row in ODD]
     table = odd(spark, [(*row, None, None, None, None) for row in rows]).repartition(3)
     found = alignment.align_tokenizers(table, *map(vocabulary_file, FILES), keep_groups=True).collect()
-    assert Counter(map(tuple, found)) == expected(pair, rows)
+    assert Counter(map(tuple, found)) == expected(pair, library, rows)
 
 
 def test_no_documents(spark):
