@@ -27,8 +27,8 @@ from kestrel.llm.byte_bpe import SPLIT, MergeReplay, read_ranks, vocabulary_file
 from kestrel.llm.tables import read_table
 from kestrel.scratch import stored
 
-CHUNK = 4_000_000  # characters
-_IN_A_PART = 30_000  # stretches
+CHUNK = 2_000_000  # characters
+_IN_A_PART = 15_000  # stretches
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _LONG_GAP = re.compile(r"\s{1000}")
 _TOGETHER = 1000  # stretches that are tokenised in one text
