@@ -49,3 +49,9 @@ def local_year(instant, offset: str = LOCAL_OFFSET) -> Column:
     secs = F.unix_seconds(_col(instant)) + F.lit(_offset_seconds(offset))
     days = F.floor(secs / F.lit(86400)).cast("int")
     return F.year(F.date_from_unix_date(days))
+
+
+def real_date(text) -> Column:
+    """``date`` of ``yyyy-MM-dd`` text; null for other text and for days that don't exist."""
+    c = _col(text)
+    return F.when(c.rlike(_DATE), c.try_cast("date"))

@@ -52,6 +52,16 @@ def word_tokens(text) -> Column:
     return F.filter(whitespace_tokens(F.lower(_col(text))), lambda w: w.rlike(_WORD))
 
 
+def neighbouring_words(text) -> Column:
+    """``array<struct<first, second>>``: lower-case words that stand next to each other.
+
+    A token that isn't a word, such as ``red,``, keeps its neighbours apart.
+    """
+    tokens = whitespace_tokens(F.lower(_col(text)))
+    pairs = F.arrays_zip(tokens.alias("first"), F.slice(tokens, 2, F.size(tokens)).alias("second"))
+    return F.filter(pairs, lambda p: p["first"].rlike(_WORD) & F.coalesce(p["second"].rlike(_WORD), F.lit(False)))
+
+
 def split_field(text, pattern: str, i: int) -> Column:
     """Piece ``i`` (0-based) of a regex split keeping empty pieces; null if missing."""
     return F.get(F.split(_col(text), pattern, -1), int(i))

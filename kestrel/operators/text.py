@@ -13,11 +13,15 @@ than from every occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.scratch import stored
+
 Tokenizer = Callable[[Column], Column]
 
 
@@ -96,3 +100,41 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
         "word",
         "n",
     )
+
+
+def word_bucket(word: Column, buckets: int) -> Column:
+    """The part of a stored index that holds a word."""
+    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+
+
+def search_index(index: DataFrame, words: Sequence[str], buckets: int) -> DataFrame:
+    """``(doc, n_hits)`` of the documents with every one of ``words``, from a stored index.
+
+    ``index`` holds ``word, doc, n, bucket`` with one row for each word and document. Only the
+    buckets of the words are read. Case and order don't matter; without words nothing is found.
+    """
+    wanted = sorted({word.lower() for word in words})
+    here = [(F.col("bucket") == word_bucket(F.lit(word), buckets)) & (F.col("word") == word) for word in wanted]
+    hits = index.where(reduce(or_, here, F.lit(False)))
+    return hits.groupBy("doc").agg(F.count("*").alias("_words"), F.sum("n").alias("n_hits")).where(
+        F.col("_words") == len(wanted)
+    ).drop("_words")
+
+
+def collocations(pairs: DataFrame, least: int = 2, score: float = 10.83) -> DataFrame:
+    """``(first, second, n, score)``: words that follow each other more often than by chance.
+
+    ``pairs`` has a row for each time that ``second`` followed ``first``. ``score`` is the log-likelihood
+    ratio of the pair against independence; pairs seen fewer than ``least`` times are left out.
+    """
+    counts = stored(pairs.groupBy("first", "second").agg(F.count("*").alias("n")), "pair_counts")
+    every = F.lit(float(counts.agg(F.sum("n")).first()[0] or 0))
+    firsts = stored(counts.groupBy("first").agg(F.sum("n").alias("a")), "first_words")
+    seconds = stored(counts.groupBy("second").agg(F.sum("n").alias("b")), "second_words")
+    n, a, b = (F.col(c).cast("double") for c in "nab")
+    cells = [
+        (n, a * b), (a - n, a * (every - b)), (b - n, (every - a) * b), (every - a - b + n, (every - a) * (every - b)),
+    ]
+    terms = [F.when(seen > 0, seen * F.ln(seen * every / expected)).otherwise(0.0) for seen, expected in cells]
+    scored = counts.where(F.col("n") >= least).join(firsts, "first").join(seconds, "second").where(n * every > a * b)
+    return scored.select("first", "second", "n", (2 * reduce(add, terms)).alias("score")).where(F.col("score") >= score)

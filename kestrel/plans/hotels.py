@@ -12,15 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.nested import map_has_value
+from kestrel.functions.nested import comparable, map_has_value
+from kestrel.operators.history import with_neighbour
 from kestrel.operators.keyed import latest_by_key, lookup
-from kestrel.sinks.catalog import create_table, overwrite_table
+from kestrel.scratch import stored
+from kestrel.sinks.catalog import create_table, overwrite_table, upsert_partitions
 from kestrel.sources.lines import read_table
 
 HOTEL_SCHEMA = "hotel_id bigint, name string, address map<string,string>, rooms array<map<string,string>>"
 KEY = ["hotel_id"]
 ORDER = ["written_at", "write_id"]
 COLUMNS = ["name", "address", "rooms"]
+STORED_SCHEMA = HOTEL_SCHEMA + ", written_at timestamp, write_id bigint, part int"
 
 
 def hotel_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +80,64 @@ def hotels_by_city_room_totals(spark: SparkSession, tables_dir: str) -> DataFram
         F.count(F.lit(1)).alias("hotels"),
         F.sum(F.coalesce(F.array_size("rooms"), F.lit(0))).cast("long").alias("rooms"),
     )
+
+
+def keyed_writes(spark: SparkSession, tables_dir: str, rejected_table: str) -> DataFrame:
+    """Each write once, however often it was delivered; writes without a key go to ``rejected_table``."""
+    writes = hotel_writes(spark, tables_dir)
+    overwrite_table(writes.where(F.col("hotel_id").isNull()), rejected_table)
+    return writes.where(F.col("hotel_id").isNotNull()).dropDuplicates(["write_id"])
+
+
+def hotel_history(writes: DataFrame) -> DataFrame:
+    """Every write with the time it was in force: ``valid_from`` up to, not including, ``valid_to``.
+
+    ``valid_to`` is null for a hotel's last write. Of writes at the same instant all but the last
+    were in force for no time.
+    """
+    follows = with_neighbour(writes, "hotel_id", "written_at", "write_id", F.col("written_at"), "valid_to")
+    return follows.select("write_id", *KEY, *COLUMNS, F.col("written_at").alias("valid_from"), "valid_to")
+
+
+def hotel_history_job(spark: SparkSession, tables_dir: str, database: str = "hotel_history") -> DataFrame:
+    """Write ``<database>.versions``, one row for each write with the time it was in force.
+
+    ``kestrel.operators.history.as_of`` reads a past state of all hotels from it.
+    """
+    writes = keyed_writes(spark, tables_dir, f"{database}.rejected_writes")
+    return overwrite_table(hotel_history(writes), f"{database}.versions")
+
+
+def load_hotels(writes: DataFrame, table: str, parts: int) -> DataFrame:
+    """Load writes into the stored hotel table; ``hotel_id, change, name, address, rooms`` of each hotel in them.
+
+    ``change`` is ``new``, ``changed`` or ``same``. Hotels are dealt over ``parts`` partitions, and
+    those without a write stay as they are.
+    """
+    rows = writes.withColumn("part", F.pmod(F.xxhash64("hotel_id"), F.lit(parts)).cast("int"))
+    loaded = upsert_partitions(rows, table, "hotel_id", ORDER, "part")
+    kinds = {c: loaded.schema["after"].dataType[c].dataType for c in COLUMNS}
+    same = [comparable(F.col("before")[c], kinds[c]).eqNullSafe(comparable(F.col("after")[c], kinds[c])) for c in COLUMNS]
+    change = F.when(F.col("before").isNull(), "new").when(same[0] & same[1] & same[2], "same").otherwise("changed")
+    return loaded.select("hotel_id", change.alias("change"), *[F.col("after")[c].alias(c) for c in COLUMNS])
+
+
+def hotel_monthly_load_job(
+    spark: SparkSession, tables_dir: str, database: str = "hotel_loads", parts: int = 16
+) -> DataFrame:
+    """Load the write log month by month into ``<database>.hotels`` and report what each load did.
+
+    Months are those of the write time in UTC. There is one load for each, however many writes it has.
+    """
+    writes = stored(keyed_writes(spark, tables_dir, f"{database}.rejected_writes"), "writes")
+    create_table(spark, f"{database}.hotels", STORED_SCHEMA, partition_by=["part"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / 86400).cast("int"))
+    writes = writes.withColumn("month", F.trunc(day, "month"))
+    report = None
+    for (month,) in sorted(writes.select("month").distinct().collect()):
+        load = load_hotels(writes.where(F.col("month") == F.lit(month)).drop("month"), f"{database}.hotels", parts)
+        load = load.select(F.lit(month).alias("month"), "*")
+        report = load if report is None else report.union(load)
+    if report is None:
+        report = writes.select("month", "hotel_id", F.lit("").alias("change"), *COLUMNS)
+    return report

@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.nested import sorted_map
 from kestrel.functions.times import local_text_to_instant, local_year
+from kestrel.operators.history import with_neighbour, with_running_total
 from kestrel.operators.keyed import latest_by_key, member_totals, patch, rekey_by_map, rekey_by_year
 from kestrel.operators.ordering import with_position
-from kestrel.sinks.catalog import create_table, overwrite_table
+from kestrel.scratch import stored
+from kestrel.sinks.catalog import create_table, overwrite_table, write_sorted
 from kestrel.sources.lines import read_table
 
 BOOK_SCHEMA = "book_id string, title string, authors map<string,string>, published timestamp"
@@ -192,3 +195,84 @@ def library_catalog_job(spark: SparkSession, tables_dir: str, database: str = "l
         member_totals(patched_authors(spark, tables_dir), credits, "author_id", "total_books"),
     )
     return spark.table(f"{database}.books")
+
+
+def refreshed_credits(books: DataFrame, names: DataFrame) -> DataFrame:
+    """``book_id, title, authors, n_renamed``: books with the current names of their authors.
+
+    ``names`` holds ``author_id, name``. An author without a current name keeps the one in the book.
+    Only entries that change are joined back to their books. Maps come back in key order; a null
+    map stays null and counts no change.
+    """
+    entries = books.select("book_id", F.explode("authors").alias("author_id", "entered"))
+    renamed = entries.join(names.where(F.col("name").isNotNull()), "author_id").where(~F.col("name").eqNullSafe(F.col("entered")))
+    changes = renamed.groupBy(F.col("book_id").alias("_book")).agg(
+        F.map_from_entries(F.collect_list(F.struct("author_id", "name"))).alias("_names")
+    )
+    authors = F.transform_values("authors", lambda author, name: F.coalesce(F.element_at("_names", author), name))
+    return books.join(changes, F.col("book_id") == F.col("_book"), "left").select(
+        "book_id", "title", sorted_map(F.when(F.col("_names").isNull(), F.col("authors")).otherwise(authors)).alias("authors"),
+        F.coalesce(F.size(F.map_keys("_names")), F.lit(0)).cast("int").alias("n_renamed"),
+    )
+
+
+def book_credits_refresh_job(spark: SparkSession, tables_dir: str, database: str = "library_credits") -> DataFrame:
+    """Bring the author names stored inside each book up to date, and write ``<database>.books``.
+
+    Name changes without an author are set aside in ``<database>.rejected_author_changes``.
+    """
+    rejected = author_changes(spark, tables_dir).where(F.col("author_id").isNull())
+    overwrite_table(rejected, f"{database}.rejected_author_changes")
+    books = latest_by_key(
+        read_table(spark, tables_dir, "book_writes"), ["book_id"], ["written_at", "write_id"], ["title", "authors"]
+    )
+    names = patched_authors(spark, tables_dir)
+    return overwrite_table(refreshed_credits(stored(books, "books"), stored(names, "names")), f"{database}.books")
+
+
+def author_reading_order_job(spark: SparkSession, tables_dir: str, table: str = "library_reading.books_of_authors") -> DataFrame:
+    """``author_id, book_no, book_id, title, published, next_book_id``: each author's books in order of publication.
+
+    The table is sorted by author and place, so one author's books are read without the others'.
+    """
+    books = books_table(spark, tables_dir).where(F.col("published").isNotNull())
+    credits = stored(rekey_by_map(books, "authors", "author_id", ["book_id", "title", "published"]), "credits")
+    numbered = with_running_total(credits, "author_id", "published", "book_id", F.lit(1), "book_no")
+    rows = with_neighbour(numbered, "author_id", "published", "book_id", F.col("book_id"), "next_book_id")
+    rows = rows.select("author_id", F.col("book_no").cast("int").alias("book_no"), "book_id", "title", "published", "next_book_id")
+    return write_sorted(rows, table, ["author_id", "book_no"])
+
+
+def author_rename_impact_job(
+    spark: SparkSession, tables_dir: str, rejected_table: str = "library_renames.rejected_author_changes"
+) -> DataFrame:
+    """``change_id, author_id, old_name, new_name, n_books``: each rename and how many books credited the author then.
+
+    A book's write credits its authors from its own time until the next write of the book. Each
+    author's credits are summed over time as gains and losses, so no book is compared with a change.
+    """
+    changes = author_changes(spark, tables_dir)
+    overwrite_table(changes.where(F.col("author_id").isNull()), rejected_table)
+    changes = stored(changes.where(F.col("author_id").isNotNull()), "author_changes")
+    named = F.struct(F.col("name").alias("n"))
+    before = with_neighbour(changes, "author_id", "changed_at", "change_id", named, "old", after=False)
+    first = read_table(spark, tables_dir, "authors").select("author_id", F.col("name").alias("first_name"))
+    old = F.when(F.col("old").isNull(), F.col("first_name")).otherwise(F.col("old")["n"])
+
+    books = read_table(spark, tables_dir, "book_writes").select("book_id", "write_id", "written_at", F.map_keys("authors").alias("authors"))
+    spans = with_neighbour(books, "book_id", "written_at", "write_id", F.col("written_at"), "until")
+    none = F.lit(None).cast("long")
+    steps = spans.select(F.explode("authors").alias("author_id"), "written_at", "until")
+    steps = steps.select("author_id", F.explode(F.array(
+        F.struct(F.col("written_at").alias("at"), F.lit(1).alias("step")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("step"))
+    )).alias("s")).select("author_id", "s.at", "s.step", none.alias("change_id")).where("at is not null")
+    steps = steps.groupBy("author_id", "at", "change_id").agg(F.sum("step").alias("step"))
+    asked = changes.select("author_id", F.col("changed_at").alias("at"), "change_id", F.lit(0).cast("long").alias("step"))
+    line = stored(steps.select("author_id", "at", "change_id", "step").union(asked), "credits_over_time")
+    # Nulls come first: what happens to the books at an instant counts for a change at that instant.
+    counted = with_running_total(line, "author_id", "at", "change_id", F.col("step"), "n_books").where("change_id is not null")
+    return (
+        before.join(first, "author_id", "left")
+        .select("change_id", "author_id", old.alias("old_name"), F.col("name").alias("new_name"))
+        .join(counted.select("change_id", "n_books"), "change_id")
+    )

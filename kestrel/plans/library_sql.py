@@ -79,7 +79,37 @@ yr AS (SELECT author_id, min({_year('published')}) AS first_year, max({_year('pu
 SELECT tot.author_id, tot.name, tot.total_books, yr.first_year, yr.last_year
 FROM tot LEFT JOIN yr ON yr.author_id = tot.author_id"""
 
+BOOK_CREDITS_REFRESH_JOB_SQL = f"""WITH {_BOOKS},
+{_AUTHORS},
+x AS (SELECT book_id, unnest(map_entries(authors)) AS en FROM b),
+y AS (SELECT x.book_id, en.key AS k, en.value AS old, coalesce(pa.name, en.value) AS new
+      FROM x LEFT JOIN pa ON pa.author_id = en.key),
+z AS (SELECT book_id, map_from_entries(list((k, new))) AS authors,
+             CAST(count(*) FILTER (new IS DISTINCT FROM old) AS INTEGER) AS n FROM y GROUP BY 1)
+SELECT b.book_id, b.title, coalesce(z.authors, b.authors) AS authors, coalesce(z.n, 0) AS n_renamed
+FROM b LEFT JOIN z ON z.book_id = b.book_id"""
+
+AUTHOR_READING_ORDER_JOB_SQL = f"""WITH {_BOOKS},
+x AS (SELECT unnest(map_keys(authors)) AS author_id, book_id, title, published FROM b WHERE published IS NOT NULL)
+SELECT author_id, CAST(row_number() OVER w AS INTEGER) AS book_no, book_id, title, published, lead(book_id) OVER w AS next_book_id
+FROM x WINDOW w AS (PARTITION BY author_id ORDER BY published, book_id)"""
+
+AUTHOR_RENAME_IMPACT_JOB_SQL = """WITH c AS (
+  SELECT *, lag(name) OVER w AS previous, row_number() OVER w AS k FROM author_changes WHERE author_id IS NOT NULL
+  WINDOW w AS (PARTITION BY author_id ORDER BY changed_at, change_id)
+),
+v AS (SELECT *, lead(written_at) OVER (PARTITION BY book_id ORDER BY written_at, write_id) AS until FROM book_writes),
+u AS (SELECT unnest(map_keys(authors)) AS author_id, written_at, until FROM v),
+n AS (SELECT c.change_id, count(*) AS n FROM c JOIN u ON u.author_id = c.author_id AND u.written_at <= c.changed_at
+        AND (u.until IS NULL OR c.changed_at < u.until) GROUP BY 1)
+SELECT c.change_id, c.author_id, CASE WHEN k = 1 THEN a.name ELSE previous END AS old_name, c.name AS new_name,
+       coalesce(n.n, 0) AS n_books
+FROM c LEFT JOIN authors a ON a.author_id = c.author_id LEFT JOIN n ON n.change_id = c.change_id"""
+
 LIBRARY_SQL = {
+    "author_reading_order_job": AUTHOR_READING_ORDER_JOB_SQL,
+    "author_rename_impact_job": AUTHOR_RENAME_IMPACT_JOB_SQL,
+    "book_credits_refresh_job": BOOK_CREDITS_REFRESH_JOB_SQL,
     "library_catalog_job": LIBRARY_CATALOG_JOB_SQL,
     "book_by_id": BOOK_BY_ID_SQL,
     "book_publication_instants": BOOK_PUBLICATION_INSTANTS_SQL,

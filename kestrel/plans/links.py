@@ -18,9 +18,12 @@ from kestrel.functions.tokens import split_field
 from kestrel.operators import edges as E
 from kestrel.operators.components import connected_components
 from kestrel.operators.ordering import repeat_rows, with_position
+from kestrel.operators.ranking import page_rank, top_per_key
 from kestrel.operators.sketches import approx_distinct
 from kestrel.operators.text import top_words
+from kestrel.operators.triangles import triangle_counts
 from kestrel.plans.common import decoded, job_folder, publish, stamped_base, valid_edges
+from kestrel.scratch import stored
 from kestrel.sinks.catalog import load_lines_table, materialize, overwrite_table
 from kestrel.sinks.text import refuse_existing, run_stamped_path, write_lines
 from kestrel.sources.lines import quarantine, read_line_table
@@ -138,6 +141,39 @@ def account_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.account_reciprocity(valid_edges(spark, tables_dir))
 
 
+def account_page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(account, page_rank)``: accounts weighed by the weight of those that link to them."""
+    return page_rank(valid_edges(spark, tables_dir))
+
+
+def account_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(account, n_neighbours, n_triangles, clustering)``: how closely knit an account's surroundings are."""
+    return triangle_counts(valid_edges(spark, tables_dir))
+
+
+def link_back_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``(account, rank, suggestion, n_received)``: whom each account could link back.
+
+    A suggestion links to the account and isn't linked by it; those that most accounts link to
+    come first, ties by name. Both the pairs and the counts are stored, so the links of an account
+    that sends very many can be split over tasks when the two are joined.
+    """
+    pairs = stored(E.pair_summary(valid_edges(spark, tables_dir)).where("a <> b"), "pairs")
+    sides = F.array(
+        F.when(F.col("n_ab") > 0, F.struct(F.col("b").alias("account"))),
+        F.when(F.col("n_ba") > 0, F.struct(F.col("a").alias("account"))),
+    )
+    received = pairs.select(F.explode(F.array_compact(sides)).alias("r")).groupBy("r.account").agg(F.count("*").alias("n_received"))
+    one_way = pairs.where("n_ab = 0 or n_ba = 0").select(
+        F.when(F.col("n_ba") == 0, F.col("b")).otherwise(F.col("a")).alias("account"),
+        F.when(F.col("n_ba") == 0, F.col("a")).otherwise(F.col("b")).alias("suggestion"),
+    )
+    counts = stored(received.withColumnRenamed("account", "suggestion"), "received")
+    offers = one_way.join(counts, "suggestion", "left").withColumn("n_received", F.coalesce("n_received", F.lit(0).cast("long")))
+    best = top_per_key(offers, "account", [F.desc("n_received"), F.asc("suggestion")], k)
+    return best.select("account", "rank", "suggestion", "n_received")
+
+
 def _rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine(decoded(spark, tables_dir, LINK_TABLE))
 

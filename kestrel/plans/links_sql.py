@@ -54,6 +54,26 @@ SELECT (SELECT count(*) FROM v) AS n_lines,
        (SELECT count(*) FROM c x LEFT JOIN c y ON y.src = x.dst AND y.dst = x.src
           WHERE x.src <> x.dst AND x.n > coalesce(y.n, 0)) AS n_surplus"""
 
+ACCOUNT_TRIANGLES_SQL = _E + """,
+p AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM e WHERE src <> dst),
+g AS (SELECT account, count(*) AS n_neighbours FROM (SELECT unnest([a, b]) AS account FROM p) GROUP BY 1),
+t AS (SELECT unnest([x.a, x.b, y.b]) AS account
+      FROM p x JOIN p y ON y.a = x.b JOIN p z ON z.a = x.a AND z.b = y.b),
+c AS (SELECT account, count(*) AS n FROM t GROUP BY 1)
+SELECT account, n_neighbours, coalesce(n, 0) AS n_triangles,
+       CASE WHEN n_neighbours > 1 THEN coalesce(n, 0) / (n_neighbours * (n_neighbours - 1) / 2) ELSE 0 END AS clustering
+FROM g LEFT JOIN c USING (account)"""
+
+LINK_BACK_SUGGESTIONS_SQL = _E + """,
+l AS (SELECT DISTINCT src, dst FROM e WHERE src <> dst),
+n AS (SELECT dst AS x, count(*) AS n_received FROM l GROUP BY 1)
+SELECT l.dst AS account,
+       CAST(row_number() OVER (PARTITION BY l.dst ORDER BY coalesce(n_received, 0) DESC, l.src) AS INTEGER) AS rank,
+       l.src AS suggestion, coalesce(n_received, 0) AS n_received
+FROM l LEFT JOIN n ON n.x = l.src
+WHERE NOT EXISTS (SELECT 1 FROM l r WHERE r.src = l.dst AND r.dst = l.src)
+QUALIFY rank <= 10"""
+
 LONE_LINK_PAIRS_JOB_SQL = _E + """
 SELECT least(src, dst) || ' - ' || greatest(src, dst) || chr(9) || '0' AS line
 FROM e GROUP BY least(src, dst), greatest(src, dst) HAVING count(*) = 1"""
@@ -102,6 +122,8 @@ SELECT coalesce(o.account, i.account) AS account, CAST(coalesce(o.n_out, 0) AS B
 FROM o FULL OUTER JOIN i ON o.account = i.account"""
 
 LINKS_SQL = {
+    "account_triangles": ACCOUNT_TRIANGLES_SQL,
+    "link_back_suggestions": LINK_BACK_SUGGESTIONS_SQL,
     "decode_link_lines": DECODE_LINK_LINES_SQL,
     "quarantine_link_lines": QUARANTINE_LINK_LINES_SQL,
     "load_link_lines_table": LOAD_LINK_LINES_TABLE_SQL,

@@ -2,86 +2,29 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans import hotels, library, links, monitoring, records, text
+from kestrel.plans import hotels, library, links, monitoring, records, sales, text
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOBS: dict[str, Job] = {
-    "decode_link_lines": links.decode_link_lines,
-    "quarantine_link_lines": links.quarantine_link_lines,
-    "load_link_lines_table": links.load_link_lines_table,
-    "materialize_edges_table": links.materialize_edges_table,
-    "mutual_links": links.mutual_links,
-    "one_way_links": links.one_way_links,
-    "links_minus_mutual": links.links_minus_mutual,
-    "lone_link_pairs": links.lone_link_pairs,
-    "surplus_links": links.surplus_links,
-    "one_way_links_by_source": links.one_way_links_by_source,
-    "distinct_vertices_approx": links.distinct_vertices_approx,
-    "mutual_link_groups": links.mutual_link_groups,
-    "link_reciprocity_summary": links.link_reciprocity_summary,
-    "top_linked_accounts": links.top_linked_accounts,
-    "account_reciprocity": links.account_reciprocity,
-    "lone_link_pairs_job": links.lone_link_pairs_job,
-    "lone_link_pairs_tuple_job": links.lone_link_pairs_tuple_job,
-    "surplus_links_job": links.surplus_links_job,
-    "one_way_links_sorted_job": links.one_way_links_sorted_job,
-    "one_way_links_table_job": links.one_way_links_table_job,
-    "links_minus_mutual_table_job": links.links_minus_mutual_table_job,
-    "decode_record_lines": records.decode_record_lines,
-    "quarantine_record_lines": records.quarantine_record_lines,
-    "tagged_record_split": records.tagged_record_split,
-    "order_line_pairs": records.order_line_pairs,
-    "order_line_flat_pairs": records.order_line_flat_pairs,
-    "orphan_line_items": records.orphan_line_items,
-    "duplicate_order_records": records.duplicate_order_records,
-    "order_lines_join_job": records.order_lines_join_job,
-    "order_lines_join_tuple_job": records.order_lines_join_tuple_job,
-    "order_lines_flat_join_job": records.order_lines_flat_join_job,
-    "decode_doc_lines": text.decode_doc_lines,
-    "quarantine_doc_lines": text.quarantine_doc_lines,
-    "text_line_tokens": text.text_line_tokens,
-    "document_word_tokens": text.document_word_tokens,
-    "word_counts_whitespace": text.word_counts_whitespace,
-    "word_counts_space": text.word_counts_space,
-    "word_counts_delimited": text.word_counts_delimited,
-    "word_index_occurrences": text.word_index_occurrences,
-    "word_index_documents": text.word_index_documents,
-    "word_document_frequency": text.word_document_frequency,
-    "word_counts_by_file": text.word_counts_by_file,
-    "top_words": text.top_words,
-    "distinct_words_approx": text.distinct_words_approx,
-    "heavy_hitter_words": text.heavy_hitter_words,
-    "word_index_job": text.word_index_job,
-    "word_index_tuple_job": text.word_index_tuple_job,
-    "token_document_index_job": text.token_document_index_job,
-    "word_count_whitespace_job": text.word_count_whitespace_job,
-    "word_count_space_job": text.word_count_space_job,
-    "word_count_space_tuple_job": text.word_count_space_tuple_job,
-    "word_count_table_job": text.word_count_table_job,
-    "raw_line_validation_report": monitoring.raw_line_validation_report,
-    "hotel_catalog_job": hotels.hotel_catalog_job,
-    "hotel_count": hotels.hotel_count,
-    "hotels_by_address_value": hotels.hotels_by_address_value,
-    "hotel_rooms_by_name": hotels.hotel_rooms_by_name,
-    "hotel_rooms_flat": hotels.hotel_rooms_flat,
-    "hotels_by_city_room_totals": hotels.hotels_by_city_room_totals,
-    "library_catalog_job": library.library_catalog_job,
-    "book_by_id": library.book_by_id,
-    "book_publication_instants": library.book_publication_instants,
-    "books_by_authors": library.books_by_authors,
-    "books_by_author_published_key": library.books_by_author_published_key,
-    "books_by_years": library.books_by_years,
-    "books_of_author_ordered": library.books_of_author_ordered,
-    "books_of_year_ordered": library.books_of_year_ordered,
-    "books_per_year_counts": library.books_per_year_counts,
-    "authors_patched": library.authors_patched,
-    "author_totals": library.author_totals,
-    "author_by_id": library.author_by_id,
-    "author_by_name": library.author_by_name,
-    "author_bibliography": library.author_bibliography,
-}
+
+def _jobs(module) -> dict[str, Job]:
+    """The public functions of a module that need no more than a session and a folder of tables."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        if function.__module__ == module.__name__ and not name.startswith("_"):
+            parameters = list(inspect.signature(function).parameters.values())
+            if [p.name for p in parameters[:2]] == ["spark", "tables_dir"] and all(
+                p.default is not p.empty for p in parameters[2:]
+            ):
+                found[name] = function
+    return found
+
+
+JOBS: dict[str, Job] = {}
+for _module in (links, records, sales, text, monitoring, hotels, library):
+    JOBS.update(_jobs(_module))

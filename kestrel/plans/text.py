@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.json_lines import strip_one_cr
 from kestrel.functions.render import colon_line, format_postings, tab_line, tuple_line
-from kestrel.functions.tokens import delimiter_tokens, space_tokens, whitespace_tokens, word_tokens
+from kestrel.functions.tokens import delimiter_tokens, neighbouring_words, space_tokens, whitespace_tokens, word_tokens
 from kestrel.operators import text as T
+from kestrel.operators.ranking import top_per_key
 from kestrel.operators.sketches import approx_distinct, heavy_hitters
 from kestrel.plans.common import decoded, job_folder, publish, stamped_base, valid_docs
 from kestrel.scratch import stored
@@ -144,6 +145,51 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.document_frequency(long)
 
 
+def document_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``(doc, rank, word, n, n_docs, score)``: the words that set a document apart, by TF-IDF.
+
+    ``score`` is ``n * ln(documents / n_docs)``, rounded to six decimals before words are ranked, so
+    the order doesn't hang on the last bits of a logarithm. Lines with one name are one document.
+    """
+    docs = valid_docs(spark, tables_dir)
+    every = docs.agg(F.count_distinct("doc")).first()[0]
+    long = stored(T.posting_counts(docs, "doc", "text", word_tokens), "postings")
+    spread = stored(long.groupBy("word").agg(F.count("*").alias("n_docs")), "document_frequency")
+    score = F.round(F.col("n") * F.ln(F.lit(float(every)) / F.col("n_docs")), 6)
+    scored = long.join(spread, "word").withColumn("score", score)
+    best = top_per_key(scored, "doc", [F.desc("score"), F.asc("word")], k)
+    return best.select("doc", "rank", "word", "n", "n_docs", "score")
+
+
+INDEX_BUCKETS = 64
+
+
+def word_index_table(spark: SparkSession, tables_dir: str, table: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
+    """Store ``word, doc, n`` of all documents as a table, partitioned by a hash of the word and sorted by word."""
+    long = T.posting_counts(valid_docs(spark, tables_dir), "doc", "text", word_tokens)
+    rows = long.withColumn("bucket", T.word_bucket(F.col("word"), buckets)).hint("rebalance", "bucket")
+    return overwrite_table(rows.sortWithinPartitions("bucket", "word", "doc"), table, partition_by=["bucket"])
+
+
+def document_search_job(
+    spark: SparkSession, tables_dir: str, words: tuple[str, ...] = ("they", "from", "her"), database: str = "search"
+) -> DataFrame:
+    """``(doc, n_hits)``: documents that hold all of ``words``, found in ``<database>.word_index``.
+
+    The index of all words is written first; later searches can use it with
+    ``kestrel.operators.text.search_index``. Invalid lines go to ``<database>.rejected_lines``.
+    """
+    overwrite_table(_rejected_docs(spark, tables_dir), f"{database}.rejected_lines")
+    index = word_index_table(spark, tables_dir, f"{database}.word_index")
+    return T.search_index(index, words, INDEX_BUCKETS)
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(first, second, n, score)``: words of the text lines that follow each other more often than by chance."""
+    pairs = text_lines(spark, tables_dir).select(F.explode(neighbouring_words("s")).alias("p")).select("p.first", "p.second")
+    return T.collocations(pairs)
+
+
 def decode_doc_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw document line as ``line_id, doc, text, valid``."""
     d = decoded(spark, tables_dir, DOC_TABLE)

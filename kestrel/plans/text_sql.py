@@ -80,7 +80,37 @@ FROM v"""
 QUARANTINE_DOC_LINES_SQL = "WITH " + lines_cte("doc_lines") + """
 SELECT line_id, source_file, line FROM v WHERE NOT valid"""
 
+DOCUMENT_KEYWORDS_SQL = "WITH " + docs_cte() + f""",
+o AS (SELECT doc, unnest({tokens(WORD_TOKENS, 'text')}) AS word FROM d),
+c AS (SELECT doc, word, count(*) AS n FROM o GROUP BY 1, 2),
+f AS (SELECT word, count(*) AS n_docs FROM c GROUP BY 1),
+s AS (SELECT doc, word, n, n_docs, round(n * ln((SELECT count(DISTINCT doc) FROM d) / n_docs), 6) AS score
+      FROM c JOIN f USING (word))
+SELECT doc, CAST(row_number() OVER (PARTITION BY doc ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, n_docs, score
+FROM s QUALIFY rank <= 10"""
+
+DOCUMENT_SEARCH_JOB_SQL = "WITH " + docs_cte() + f""",
+o AS (SELECT doc, unnest({tokens(WORD_TOKENS, 'text')}) AS word FROM d)
+SELECT doc, count(*) AS n_hits FROM o WHERE word IN ('they', 'from', 'her') GROUP BY 1 HAVING count(DISTINCT word) = 3"""
+
+WORD_COLLOCATIONS_SQL = "WITH " + text_cte() + f""",
+k AS (SELECT {tokens(WS_TOKENS, 'lower(s)')} AS w FROM t),
+x AS (SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM k WHERE len(w) > 1),
+p AS (SELECT first, second, count(*) AS n FROM x
+      WHERE regexp_full_match(first, '[a-z0-9_]+') AND regexp_full_match(second, '[a-z0-9_]+') GROUP BY 1, 2),
+q AS (SELECT *, CAST(sum(n) OVER () AS DOUBLE) AS t, CAST(sum(n) OVER (PARTITION BY first) AS DOUBLE) AS a,
+             CAST(sum(n) OVER (PARTITION BY second) AS DOUBLE) AS b FROM p),
+s AS (SELECT *, 2 * (n * ln(n * t / (a * b))
+    + CASE WHEN a > n THEN (a - n) * ln((a - n) * t / (a * (t - b))) ELSE 0 END
+    + CASE WHEN b > n THEN (b - n) * ln((b - n) * t / ((t - a) * b)) ELSE 0 END
+    + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) * t / ((t - a) * (t - b))) ELSE 0 END) AS score
+      FROM q WHERE n >= 2 AND n * t > a * b)
+SELECT first, second, n, score FROM s WHERE score >= 10.83"""
+
 TEXT_SQL = {
+    "document_search_job": DOCUMENT_SEARCH_JOB_SQL,
+    "word_collocations": WORD_COLLOCATIONS_SQL,
+    "document_keywords": DOCUMENT_KEYWORDS_SQL,
     "text_line_tokens": TEXT_LINE_TOKENS_SQL,
     "word_counts_whitespace": WORD_COUNTS_WHITESPACE_SQL,
     "word_counts_space": WORD_COUNTS_SPACE_SQL,

@@ -9,10 +9,15 @@ own location is used.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kestrel.config import output_root
+from kestrel.scratch import stored
 
 
 def ensure_database(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -98,3 +103,53 @@ def create_table(
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
     return spark.table(table)
+
+
+@contextmanager
+def _only_given_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within this block an overwriting insert replaces the partitions it has rows for, and no others."""
+    name = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def upsert_partitions(rows: DataFrame, table: str, key: str, order: Sequence[str], partition: str) -> DataFrame:
+    """Insert or replace rows of a partitioned table by key, rewriting only the partitions they fall in.
+
+    ``partition`` is a column that follows from the key. Of the old row and all new ones of a key
+    the one with the greatest ``order`` stays, so the same rows can be loaded again without effect.
+    Returns, for each key in ``rows``, its row ``before`` (null for a new key) and ``after``. What the
+    partitions will hold is stored first: a failed write can be repeated from there.
+    """
+    spark = rows.sparkSession
+    columns = spark.table(table).columns
+    touched = [row[0] for row in rows.select(partition).distinct().collect()]  # no more than the table has partitions
+    old = spark.table(table).where(F.col(partition).isin(touched)).withColumn("_new", F.lit(False))
+    both = old.unionByName(rows.select(*columns).withColumn("_new", F.lit(True)))
+    row, place = F.struct(*columns), F.struct(*order)
+    merged = both.groupBy(key).agg(
+        F.max_by(row, place).alias("after"), F.max_by(F.when(~F.col("_new"), row), F.when(~F.col("_new"), place)).alias("before"),
+        F.max("_new").alias("loaded"),
+    )
+    merged = stored(merged, "merged")
+    with _only_given_partitions(spark):
+        merged.select("after.*").hint("rebalance", partition).write.insertInto(table, overwrite=True)
+    return merged.where("loaded").select(key, "before", "after")
+
+
+def write_sorted(df: DataFrame, table: str, by: Sequence[str]) -> DataFrame:
+    """Replace a table, with its rows in the order of ``by`` across and within files.
+
+    The rows of one value of ``by[0]`` lie together, in few files and row groups. Their least and
+    greatest values and a Bloom filter let a read of one value skip the others.
+    """
+    spark = df.sparkSession
+    _prepare(spark, table)
+    rows = df.repartitionByRange(*by).sortWithinPartitions(*by)
+    writer = rows.write.mode("overwrite").format("parquet").option(f"parquet.bloom.filter.enabled#{by[0]}", "true")
+    writer.saveAsTable(table)
+    return spark.table(table)
