@@ -2,10 +2,10 @@
 
 The graph starts from vectors that fall close together along random directions. It is then
 improved in rounds of joins: the neighbours of a vector are introduced to each other, and
-each keeps the nearest it has met, until hardly any link changes. A query walks the finished graph greedily: it keeps a pool
-of the nearest vectors found so far and looks at the neighbours of those, until the pool has
-no vector left whose neighbours it hasn't seen. The size of the pool follows from the recall
-that some of the queries reach, compared with a scan of all vectors.
+each keeps the nearest it has met, until hardly any link changes. A query walks the finished
+graph greedily: it looks at the neighbours of the nearest vectors found so far, until it has seen
+those of all that are near enough to matter. How many that are follows from the recall that some
+of the queries reach, compared with a scan of all vectors.
 """
 
 from __future__ import annotations
@@ -162,24 +162,30 @@ def scanned(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     return vectors.select("id", "vector").mapInPandas(scan, "query long, id long, gap double").withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
-def search_graph(queries: DataFrame, vectors: DataFrame, links: DataFrame, pool: int = 128) -> DataFrame:
-    """Greedy search for each query, a vector of the graph: ``(query, id, gap)`` for its pool of nearest.
+def search_graph(
+    queries: DataFrame, vectors: DataFrame, links: DataFrame, reach: int, found: DataFrame | None = None, width: int = 8
+) -> DataFrame:
+    """Greedy search for each query, a vector of the graph: ``(query, id, gap, open)``, its nearest found.
 
-    ``queries`` holds ids of ``vectors``. In each round all vectors of a pool that are new in
-    it show their links, followed both ways; the search ends when no pool has changed.
+    ``queries`` holds ids of ``vectors``. In each round a query looks at the links, both ways, of the
+    ``width`` nearest vectors it hasn't looked at yet (``open``), and it stops once the nearest ``reach``
+    have all been looked at. So it measures a number of vectors that doesn't depend on how many
+    there are. With ``found``, an earlier result, queries go on from there.
     """
     asked = stored(vectors.join(queries.select("id"), "id", "left_semi").select(F.col("id").alias("query"), F.col("vector").alias("wanted")), "queries")
-    both = stored(links.select("id", "other").union(links.select("other", "id")).distinct(), "both_ways")
     best = Window.partitionBy("query").orderBy("gap", "id")
-    found = asked.select("query", F.col("query").alias("id"), F.lit(0.0).alias("gap"), F.lit(True).alias("new"))
+    found = found or asked.select("query", F.col("query").alias("id"), F.lit(0.0).alias("gap"), F.lit(True).alias("open"))
     while True:
-        seen = found.where("new").join(both, "id").select("query", F.col("other").alias("id")).distinct()
-        seen = seen.join(found.select("query", "id"), ["query", "id"], "left_anti")
-        measured = seen.join(vectors, "id").join(asked, "query").select("query", "id", distance("vector", "wanted").alias("gap"), F.lit(True).alias("new"))
-        merged = found.withColumn("new", F.lit(False)).union(measured)
-        found = stored(merged.withColumn("place", F.row_number().over(best)).where(F.col("place") <= pool).drop("place"), "pools")
-        if found.where("new").isEmpty():
-            return found.select("query", "id", "gap")
+        near = found.withColumns({"place": F.row_number().over(best), "turn": F.sum(F.col("open").cast("int")).over(best)})
+        now = F.col("open") & (F.col("place") <= reach) & (F.col("turn") <= width)
+        near = stored(near.select("query", "id", "gap", "open", now.alias("now")), "looked_at")
+        if near.where("now").isEmpty():
+            return found
+        seen = near.where("now").select("query", "id").join(links, "id").select("query", F.col("other").alias("id")).distinct()
+        seen = seen.join(near.select("query", "id"), ["query", "id"], "left_anti")
+        measured = seen.join(vectors, "id").join(asked, "query").select("query", "id", distance("vector", "wanted").alias("gap"), F.lit(True).alias("open"))
+        merged = near.select("query", "id", "gap", (F.col("open") & ~F.col("now")).alias("open")).union(measured)
+        found = stored(merged.withColumn("place", F.row_number().over(best)).where(F.col("place") <= 4 * reach).drop("place"), "pools")
 
 
 def nearest_neighbours(
@@ -188,9 +194,9 @@ def nearest_neighbours(
     k: int = 10,
     id_col: str = "vec_id",
     vector_col: str = "vector",
-    graph_links: int = 20,
-    pool: int = 128,
-    recall: float = 0.95,
+    graph_links: int = 32,
+    reach: int = 20,
+    recall: float = 0.93,
     sample: int = 100,
 ) -> DataFrame:
     """The ``k`` nearest other rows of every row for which ``queries`` (a condition on ``id``) holds.
@@ -199,8 +205,8 @@ def nearest_neighbours(
     distances are ordered by id. Rows with the same vector are one vector of the graph and come
     back as rows of their own. Vectors that are null, zero or not finite take no part; all
     others must have the same length. Ids are unique; of rows that repeat an id one counts.
-    The search starts with ``pool`` and doubles it until a ``sample`` of the queries finds the
-    share ``recall`` of its true neighbours.
+    A query looks at the links of its ``reach`` nearest. That doubles, and the search goes on, until
+    a ``sample`` of the queries finds the share ``recall`` of its true neighbours.
     """
     every = stored(usable_vectors(rows, id_col, vector_col).dropDuplicates(["id"]), "vectors")
     vectors = stored(every.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector"), "distinct_vectors")
@@ -212,11 +218,11 @@ def nearest_neighbours(
     starts = stored(asked.select(F.col("name").alias("id")).distinct(), "starts")
     true = stored(scanned(starts.orderBy(F.xxhash64("id"), "id").limit(sample), vectors, k + 1), "true_neighbours")
     wanted, most = true.count(), vectors.count()
-    while True:
-        pools = search_graph(starts, vectors, links, pool)
-        if pool >= most or true.join(pools, ["query", "id"], "left_semi").count() >= recall * wanted:
-            break
-        pool *= 2
+    both = stored(links.select("id", "other").union(links.select("other", "id")).distinct(), "both_ways")
+    pools = search_graph(starts, vectors, both, reach)
+    while reach < most and true.join(pools, ["query", "id"], "left_semi").count() < recall * wanted:
+        reach *= 2
+        pools = search_graph(starts, vectors, both, reach, pools)
     # A query needs no more than its k nearest vectors, and of each no more than k rows beside itself.
     pools = pools.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy("gap", "id"))).where(F.col("place") <= k + 1)
     copies = names.withColumn("place", F.row_number().over(Window.partitionBy("name").orderBy("id"))).where(F.col("place") <= k + 1)

@@ -40,7 +40,7 @@ def test_nearest_neighbours(spark):
 def test_search_widens_until_neighbours_are_found(spark):
     vectors = np.random.default_rng(8).normal(size=(1200, 32))
     table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, vector array<double>")
-    found = nearest_neighbours(table, F.col("id") % 40 == 0, graph_links=5, pool=11).collect()
+    found = nearest_neighbours(table, F.col("id") % 40 == 0, graph_links=5, reach=6).collect()
     gaps = np.sqrt(((vectors[::40, None] - vectors) ** 2).sum(axis=2))
     true = {(40 * k, int(other)) for k, row in enumerate(gaps) for other in np.argsort(row)[1:11]}
     assert len(true & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(true)
