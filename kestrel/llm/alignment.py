@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -200,7 +201,7 @@ def _chunk(pair: TokenizerPair, number: int, ids: list[int | None], docs: list[n
         else:
             text, own, often = b"", doc[:0], doc[:0]
         digests.append(hashlib.sha256(text).hexdigest() if text else "")
-        groups.append(text.decode() if keep_groups else None)
+        groups.append(text.decode() if keep_groups else "")
         distinct.append(own)
         times.append(often)
     doc_start = np.concatenate([[0], np.cumsum([len(own) for own in distinct])]).astype(np.int64)
@@ -223,23 +224,27 @@ def _chunk(pair: TokenizerPair, number: int, ids: list[int | None], docs: list[n
 
 
 def _chunks(docs: DataFrame, ranks: Broadcast, b_file: Broadcast, keep_groups: bool) -> DataFrame:
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(*chunk) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pandas(pd.DataFrame([_chunk(*chunk, keep_groups)]), preserve_index=False)
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = TokenizerPair(ranks.value, b_file.value)
         number = TaskContext.get().partitionId() << 33
         ids, docs, known, size = [], [], {}, 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):  # one text at a time as a Python object
+                doc_id, text = doc_id.as_py(), text.as_py()
                 words = pair.stretches(text) if text else []
                 docs.append(np.array([known.setdefault(word, len(known)) for word in words], dtype=np.int64))
-                ids.append(None if pd.isna(doc_id) else int(doc_id))
+                ids.append(doc_id)
                 size += len(text or "") + 50
                 if size > CHUNK:
-                    yield pd.DataFrame([_chunk(pair, number, ids, docs, list(known), keep_groups)])
+                    yield packed(pair, number, ids, docs, list(known))
                     number, ids, docs, known, size = number + 1, [], [], {}, 0
         if ids:
-            yield pd.DataFrame([_chunk(pair, number, ids, docs, list(known), keep_groups)])
+            yield packed(pair, number, ids, docs, list(known))
 
-    return docs.mapInPandas(align, _CHUNK)
+    return docs.mapInArrow(align, _CHUNK)
 
 
 def _weighed(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
