@@ -138,7 +138,7 @@ _SPELLED_RUN = re.compile(rf"\b(?:{_DIGIT}|[0-9]+)(?:(?:[\s,.()+-]{{1,3}}|\s(?:{
 _SPELLED_DIGIT = re.compile(rf"\b{_DIGIT}\b(?:[\s,-]+(?={_DIGIT}\b))?", re.I)
 _PLUS = re.compile(r"\bplus\s+(?=[0-9])", re.I)
 _DOT = re.compile(rf"\s?[\[({{<]\s?(?:{_DOT_WORDS}|\.)\s?[\])}}>]\s?|(?<=\w)\s(?:{_DOT_WORDS})\s(?=\w)", re.I)
-_BRACKET_AT = re.compile(r"\s?[\[({<]\s?(?:at|arroba|@)\s?[\])}>]\s?|\s@\s?|(?<=@)\s(?=\w)", re.I)
+_BRACKET_AT = re.compile(r"\s?[\[({<]\s?(?:at|arroba|@)\s?[\])}>]\s?|\s@\s|(?<=@)\s(?=\w)", re.I)
 _BARE_AT = re.compile(r"\s(?:at|arroba)\s(?=[A-Za-z0-9-]+\.[A-Za-z0-9-])", re.I)
 
 

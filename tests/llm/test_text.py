@@ -67,7 +67,7 @@ def test_disguised_identifiers(text, kind, span):
     assert personal_data.redacted(text) == text.replace(span, f"<{kind}>")
 
 
-@pytest.mark.parametrize("text", ["", "we met at home.Then", "six at one, two at five", "after the dot com boom", "un deux +"])
+@pytest.mark.parametrize("text", ["", "we met at home.Then", "six at one, two at five", "after the dot com boom", "un deux +", "thanks @john.doe for this", "see @foo.bar today"])
 def test_prose_stays(text):
     assert personal_data.redacted(text) == text
 
