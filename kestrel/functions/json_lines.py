@@ -26,8 +26,13 @@ STRING_ARRAY_PATTERN = (
     + _WS + r"\]" + _WS + r"\z"
 )
 
+# Stands before numbers that are kept as text; Unicode has set this code point aside for such use within a program.
+_MARK = "\ufdd0"
 # The next number outside of strings (group 2) and what stands before it (group 1).
-_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])"
+)
 
 
 def _col(c) -> Column:
@@ -53,10 +58,11 @@ def decode_string_array(text) -> Column:
 def json_array(text) -> Column:
     """The text parsed as a VARIANT when it is one JSON array and nothing else, else null.
 
-    The parser stops at the end of the first value and ignores what follows. A line with
-    more after its array breaks at least one of two wrappings, in brackets or in braces.
+    Its numbers, at any depth, are kept as written: as marked strings, which ``json_element``
+    turns back. The parser stops at the end of the first value and ignores what follows. A line
+    with more after its array breaks at least one of two wrappings, in brackets or in braces.
     """
-    c = _col(text)
+    c = F.regexp_replace(_col(text), _NEXT_NUMBER, f'$1"{_MARK}$2"')
     in_list = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"z":'), c, F.lit("}")))
     value = F.try_variant_get(in_list, "$[0]", "variant")
@@ -64,16 +70,12 @@ def json_array(text) -> Column:
     return F.when(F.coalesce(is_array, F.lit(False)), value)
 
 
-def json_element(array_variant, i: int, text) -> Column:
-    """Element ``i`` by JSON path of the array that ``json_array`` parsed from ``text``.
+def json_element(array_variant, i: int) -> Column:
+    """Element ``i`` by JSON path of an array parsed by ``json_array``.
 
-    A string element gives its decoded value, a number its text as written (``1.50``),
-    an array or object compact JSON text; a missing element, JSON null or a non-array
-    gives null.
+    A string element gives its decoded value, a number its text as written (``1.50``), an array
+    or object compact JSON text with its numbers as written; a missing element, JSON null or a
+    non-array gives null.
     """
-    path = f"$[{int(i)}]"
-    kind = F.schema_of_variant(F.try_variant_get(array_variant, path, "variant"))
-    quoted = F.try_parse_json(F.regexp_replace(_col(text), _NEXT_NUMBER, '$1"$2"'))
-    return F.when(
-        kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(quoted, path, "string")
-    ).otherwise(F.try_variant_get(array_variant, path, "string"))
+    element = F.try_variant_get(array_variant, f"$[{int(i)}]", "string")
+    return F.regexp_replace(element, f'"?{_MARK}([0-9.eE+-]++)"?', "$1")

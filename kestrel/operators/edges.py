@@ -17,30 +17,35 @@ that takes a large share of links does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import repeat_rows
 
 
 def pair_summary(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``(a, b, n_ab, n_ba)`` per unordered pair; self-links count in ``n_ab``."""
+    """``(a, b, n_ab, n_ba, n_self)`` per unordered pair; self-links count in ``n_ab`` and ``n_self``.
+
+    Links with a null name count nowhere. They and self-links are told apart by the counts: a
+    filter on the names would move below the decoding of the lines and decode each line again.
+    """
     s, d = F.col(src), F.col(dst)
     forward = s <= d
     return (
-        edges.where(s.isNotNull() & d.isNotNull())
-        .groupBy(F.least(s, d).alias("a"), F.greatest(s, d).alias("b"))
+        edges.groupBy(F.least(s, d).alias("a"), F.greatest(s, d).alias("b"))
         .agg(
             F.count_if(forward).alias("n_ab"),
             F.count_if(~forward).alias("n_ba"),
+            F.count_if(s == d).alias("n_self"),
         )
+        .where(F.col("n_ab") + F.col("n_ba") > 0)
     )
 
 
-def _one_way_counts(summary: DataFrame) -> DataFrame:
+def one_way_of_summary(summary: DataFrame, self_link: Column) -> DataFrame:
+    """``(src, dst, n)`` from pair counts; ``self_link`` tells which pairs are one name twice."""
     a, b, n_ab, n_ba = (F.col(c) for c in ("a", "b", "n_ab", "n_ba"))
-    one_way = (a != b) & ((n_ab == 0) | (n_ba == 0))
-    return summary.where(one_way).select(
+    return summary.where(~self_link & ((n_ab == 0) | (n_ba == 0))).select(
         F.when(n_ba == 0, a).otherwise(b).alias("src"),
         F.when(n_ba == 0, b).otherwise(a).alias("dst"),
         F.when(n_ba == 0, n_ab).otherwise(n_ba).alias("n"),
@@ -49,7 +54,7 @@ def _one_way_counts(summary: DataFrame) -> DataFrame:
 
 def one_way_counts(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(src, dst, n)``: directed pairs whose reverse never occurs, with their line count."""
-    return _one_way_counts(pair_summary(edges, src, dst))
+    return one_way_of_summary(pair_summary(edges, src, dst), F.col("n_self") > 0)
 
 
 def one_way_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -118,7 +123,7 @@ def surplus_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataF
     summary = pair_summary(edges, src, dst)
     a, b, n_ab, n_ba = (F.col(c) for c in ("a", "b", "n_ab", "n_ba"))
     net = n_ab - n_ba
-    return summary.where((a != b) & (net != 0)).select(
+    return summary.where((F.col("n_self") == 0) & (net != 0)).select(
         F.when(net > 0, a).otherwise(b).alias("src"),
         F.when(net > 0, b).otherwise(a).alias("dst"),
         F.abs(net).alias("net"),
@@ -190,7 +195,4 @@ def account_reciprocity(edges: DataFrame, src: str = "src", dst: str = "dst") ->
 
 def mutual_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(a, b)``, ``a < b``: distinct names linked in both directions."""
-    summary = pair_summary(edges, src, dst)
-    return summary.where(
-        (F.col("a") != F.col("b")) & (F.col("n_ab") > 0) & (F.col("n_ba") > 0)
-    ).select("a", "b")
+    return pair_summary(edges, src, dst).where((F.col("n_ab") > 0) & (F.col("n_ba") > 0)).select("a", "b")

@@ -16,7 +16,7 @@ def triangle_counts(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     neighbours. So turned, no account has more than the root of twice the number of links ahead of
     it, however many it has in all, and a triangle is a link whose ends share an account ahead.
     """
-    pairs = stored(pair_summary(edges, src, dst).where("a <> b").select("a", "b"), "pairs")
+    pairs = stored(pair_summary(edges, src, dst).where("n_self = 0").select("a", "b"), "pairs")
     degrees = pairs.select(F.explode(F.array("a", "b")).alias("account")).groupBy("account").agg(F.count("*").alias("n_neighbours"))
     degrees = stored(degrees.withColumn("id", F.monotonically_increasing_id()), "degrees")
     place = degrees.select("account", F.struct("n_neighbours", "id").alias("place"))

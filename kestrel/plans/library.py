@@ -19,6 +19,7 @@ from kestrel.functions.times import local_text_to_instant, local_year
 from kestrel.operators.history import with_neighbour, with_running_total
 from kestrel.operators.keyed import latest_by_key, member_totals, patch, rekey_by_map, rekey_by_year
 from kestrel.operators.ordering import with_position
+from kestrel.operators.similar import one_edit_pairs
 from kestrel.scratch import stored
 from kestrel.sinks.catalog import create_table, overwrite_table, write_sorted
 from kestrel.sources.lines import read_table
@@ -276,3 +277,30 @@ def author_rename_impact_job(
         .select("change_id", "author_id", old.alias("old_name"), F.col("name").alias("new_name"))
         .join(counted.select("change_id", "n_books"), "change_id")
     )
+
+
+def duplicate_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``book_a, book_b, title_a, title_b, distance``: books probably catalogued twice.
+
+    They share an author, and their titles are equal or one character apart, case and outer spaces
+    aside. Similar titles are looked for among the different titles of each author, so copies of a
+    book meet only in the result. Books without a title or an author are in no pair.
+    """
+    plain = F.lower(F.trim("title"))
+    books = books_table(spark, tables_dir).where(F.length(plain) > 0)
+    credits = stored(books.select(F.explode(F.map_keys("authors")).alias("author_id"), "book_id", "title", plain.alias("plain")), "credits")
+    titles = stored(credits.groupBy("author_id", "plain").agg(F.count("*").alias("n")), "titles")
+    near = one_edit_pairs(titles, "author_id", "plain").withColumn("distance", F.lit(1))
+    equal = titles.where("n > 1").select("author_id", F.col("plain").alias("text_a"), F.col("plain").alias("text_b"), F.lit(0).alias("distance"))
+    pairs = stored(near.unionByName(equal), "title_pairs")
+
+    def of(side: str) -> DataFrame:
+        return credits.select("author_id", F.col("plain").alias(f"text_{side}"), F.struct("book_id", "title").alias(side))
+
+    found = pairs.join(of("a"), ["author_id", "text_a"]).join(of("b"), ["author_id", "text_b"])
+    found = found.where("distance = 1 or a.book_id < b.book_id")
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    return found.select(
+        first["book_id"].alias("book_a"), second["book_id"].alias("book_b"),
+        first["title"].alias("title_a"), second["title"].alias("title_b"), "distance",
+    ).dropDuplicates(["book_a", "book_b"])

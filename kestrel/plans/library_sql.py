@@ -106,7 +106,19 @@ SELECT c.change_id, c.author_id, CASE WHEN k = 1 THEN a.name ELSE previous END A
        coalesce(n.n, 0) AS n_books
 FROM c LEFT JOIN authors a ON a.author_id = c.author_id LEFT JOIN n ON n.change_id = c.change_id"""
 
+DUPLICATE_BOOKS_SQL = f"""WITH {_BOOKS},
+x AS (SELECT book_id, title, lower(trim(title, ' ')) AS t, map_keys(authors) AS who FROM b WHERE length(trim(title, ' ')) > 0),
+p AS (SELECT l.book_id AS book_a, r.book_id AS book_b, l.title AS title_a, r.title AS title_b, l.t AS t, r.t AS u
+      FROM x l JOIN x r ON l.book_id < r.book_id AND abs(length(l.t) - length(r.t)) <= 1 AND list_has_any(l.who, r.who)),
+-- The texts agree up to a place and, past at most one character of each, to their ends.
+d AS (SELECT *, len(list_filter(range(greatest(length(t), length(u))), lambda i:
+        left(t, i) = left(u, i) AND CASE WHEN length(t) = length(u) THEN substr(t, i + 2) = substr(u, i + 2)
+          WHEN length(t) > length(u) THEN substr(t, i + 2) = substr(u, i + 1) ELSE substr(t, i + 1) = substr(u, i + 2) END)) > 0 AS near
+      FROM p)
+SELECT book_a, book_b, title_a, title_b, CAST(CASE WHEN t = u THEN 0 ELSE 1 END AS INTEGER) AS distance FROM d WHERE t = u OR near"""
+
 LIBRARY_SQL = {
+    "duplicate_books": DUPLICATE_BOOKS_SQL,
     "author_reading_order_job": AUTHOR_READING_ORDER_JOB_SQL,
     "author_rename_impact_job": AUTHOR_RENAME_IMPACT_JOB_SQL,
     "book_credits_refresh_job": BOOK_CREDITS_REFRESH_JOB_SQL,

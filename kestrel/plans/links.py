@@ -158,7 +158,7 @@ def link_back_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) ->
     come first, ties by name. Both the pairs and the counts are stored, so the links of an account
     that sends very many can be split over tasks when the two are joined.
     """
-    pairs = stored(E.pair_summary(valid_edges(spark, tables_dir)).where("a <> b"), "pairs")
+    pairs = stored(E.pair_summary(valid_edges(spark, tables_dir)).where("n_self = 0"), "pairs")
     sides = F.array(
         F.when(F.col("n_ab") > 0, F.struct(F.col("b").alias("account"))),
         F.when(F.col("n_ba") > 0, F.struct(F.col("a").alias("account"))),
@@ -255,9 +255,7 @@ def one_way_links_table_job(
     """
     lines = load_link_lines_table(spark, tables_dir, lines_table)
     arrays = lines.select("line", json_array("line").alias("_arr"))
-    edges = arrays.select(
-        json_element("_arr", 0, "line").alias("n1"), json_element("_arr", 1, "line").alias("n2")
-    )
+    edges = arrays.select(json_element("_arr", 0).alias("n1"), json_element("_arr", 1).alias("n2"))
     overwrite_table(edges, edges_table)
     return spark.sql(SQL_ONE_WAY_BY_JSON_PATH.format(edges=edges_table))
 

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.edges import _one_way_counts
+from kestrel.operators.edges import one_way_of_summary
 from kestrel.operators.ordering import repeat_rows
 from kestrel.sources.lines import quarantine
 from kestrel.streaming.sources import decoded_line_stream, edge_pairs
 from kestrel.streaming.tables import VersionedTable, once, write_batch_part, run_until_caught_up
 
 ANSWERS = {
-    "one_way": lambda s: repeat_rows(_one_way_counts(s), "n"),
+    "one_way": lambda s: repeat_rows(one_way_of_summary(s, F.col("a") == F.col("b")), "n"),
     "lone": lambda s: s.where(F.col("n_ab") + F.col("n_ba") == 1).select("a", "b"),
 }
 ANSWER_SCHEMAS = {"one_way": "src string, dst string", "lone": "a string, b string"}

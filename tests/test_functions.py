@@ -124,12 +124,15 @@ def test_json_element_by_path(spark):
         " [1.50, 1e2] ": ("1.50", "1e2"),
         '[[7,"8"],-0.10]': ('[7,"8"]', "-0.10"),
         '["1.50 \\" 2","x 3"]': ('1.50 " 2', "x 3"),
+        '[[1.50,"a 2.0"],{"k": 1.0, "5": [-0e0]}]': ('[1.50,"a 2.0"]', '{"5":[-0e0],"k":1.0}'),
+        "[01,2]": (None, None),
+        "[1.,2]": (None, None),
         "[12345678901234567890123456789012345678901234567890,true]": (
             "12345678901234567890123456789012345678901234567890", "true",
         ),
     }
     df = one_col(spark, list(cases)).withColumn("a", json_array("s"))
-    rows = df.select("s", json_element("a", 0, "s").alias("x"), json_element("a", 1, "s").alias("y")).collect()
+    rows = df.select("s", json_element("a", 0).alias("x"), json_element("a", 1).alias("y")).collect()
     assert {r.s: (r.x, r.y) for r in rows} == cases
 
 

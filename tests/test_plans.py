@@ -44,6 +44,12 @@ def test_decoding_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<line:string>" in text
 
 
+def test_lines_are_decoded_once(spark, sf001):
+    for query in (links.one_way_links, links.surplus_links, links.lone_link_pairs):
+        text = plan(query(spark, sf001))
+        assert text.count("from_json") == text.count("FileScan")
+
+
 def test_reciprocity_is_one_shuffle(spark, sf001):
     text = plan(links.lone_link_pairs(spark, sf001))
     assert text.count("Exchange hashpartitioning") == 1
