@@ -10,8 +10,8 @@ length.
 
 from __future__ import annotations
 
+import os
 import zlib
-from array import array
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -19,6 +19,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +29,10 @@ from kestrel.llm.byte_bpe import vocabulary_file
 from kestrel.llm.tables import read_table
 from kestrel.scratch import stored
 
-_REMEMBERED = 400_000
+_PART = 24_000_000  # bytes of text whose words are told apart at a time
+_GATHERED = 1_000_000
+_JOINED = 200
+_SEPARATOR = "0"
 Slot = tuple[int, int, int, int, int]  # length, first number, first sequence, how many, offset
 
 
@@ -98,101 +103,104 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Slot]:
     return slots
 
 
-class WordCodes:
-    """Packed token ids of stretches without white space, for a lower-casing vocabulary with word ends.
+class WordIds:
+    """Token ids of stretches without ASCII white space, which this kind of vocabulary drops.
 
-    Plain words are tokenised many at a time and told apart by the tokens that end a word; the
-    library's cost for each text it is given would be most of the work otherwise.
+    The library costs more for each text it is given than for a short word. So many words go into
+    one text, each followed by a separator that is a single token, and the ids are cut there.
     """
 
     def __init__(self, tokenizer_path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task of its own
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        suffix = self.tokenizer.model.end_of_word_suffix
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        if suffix:
-            self.ends_word[[k for token, k in vocabulary.items() if token.endswith(suffix)]] = True
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
+        self.separator = self._encode([_SEPARATOR])[0]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", one.ids).tobytes() for one in found]
-
-    def learn(self, words: set[bytes]) -> None:
-        """Make sure that ``known`` has the ids of all ``words``."""
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = words.difference(self.known)
-        # A full stop or comma after a letter or digit is a token of its own.
-        split = {w: (w[:-1], w[-1:]) for w in new if w[-1:] in b".," and w[-2:-1].isalnum()}
-        bare = new.difference(split).union(*split.values()).difference(self.known)
-        plain, others = [], []
-        for word in bare:
-            text = word.decode("utf-8")
-            (plain if text.isalpha() and max(text) < "\u0100" else others).append((word, text))
-        for at in range(0, len(plain), 20_000):
-            some = plain[at : at + 20_000]
-            ids = b"".join(self._encode([" ".join(text for _, text in some[k : k + 1000]) for k in range(0, len(some), 1000)]))
-            cuts = (4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, dtype="<u4")]) + 4).tolist()
-            if len(cuts) == len(some):
-                self.known.update((word, ids[a:b]) for (word, _), a, b in zip(some, [0, *cuts], cuts))
-            else:  # a vocabulary without word ends
-                others += some
-        for at in range(0, len(others), 20_000):
-            some = others[at : at + 20_000]
-            self.known.update(zip([word for word, _ in some], self._encode([text for _, text in some])))
-        self.known.update((word, self.known[body] + self.known[mark]) for word, (body, mark) in split.items())
+        return [np.array(one.ids, dtype="<u4") for one in found]
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and where each word's ids start and how many they are."""
+        starts, lengths = np.zeros((2, len(words)), dtype=np.int64)
+        joined = [k for k, word in enumerate(words) if _SEPARATOR not in word]
+        groups = [joined[k : k + _JOINED] for k in range(0, len(joined), _JOINED)]
+        found = self._encode(["".join([f"{words[k]} {_SEPARATOR} " for k in some]) for some in groups])
+        ids = np.concatenate([np.zeros(0, dtype="<u4"), *found])
+        ends = np.flatnonzero(ids == self.separator[0]) if len(self.separator) == 1 else []
+        if len(ends) == len(joined):
+            starts[joined] = np.append(0, ends + 1)[:-1]
+            lengths[joined] = ends - starts[joined]
+        else:  # a vocabulary that has no token for the separator
+            joined, ids = [], ids[:0]
+        alone = np.setdiff1d(np.arange(len(words)), joined)
+        found = self._encode([words[k] for k in alone])
+        lengths[alone] = [len(one) for one in found]
+        starts[alone] = len(ids) + np.cumsum(lengths[alone]) - lengths[alone]
+        return np.concatenate([ids, *found]), starts, lengths
+
+
+def text_ids(texts: pa.Array, word_ids: WordIds) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts in one array, and where each text's ids end. Each distinct word is tokenised once."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    coded = words.flatten().dictionary_encode()
+    ids, starts, lengths = word_ids(coded.dictionary.to_pylist())
+    codes = coded.indices.to_numpy()
+    parts = [np.zeros(0, dtype="<u4")]
+    for at in range(0, len(codes), _GATHERED):
+        own = codes[at : at + _GATHERED]
+        many = lengths[own]
+        parts.append(ids[np.repeat(starts[own] - np.cumsum(many) + many, many) + np.arange(many.sum())])
+    word_ends = np.append(0, np.cumsum(lengths[codes]))
+    return np.concatenate(parts), word_ends[np.cumsum(pc.list_value_length(words).to_numpy())]
+
+
+def parts_of(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about ``_PART`` bytes each; a longer text is a part of its own."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
+    start = 0
+    while start < len(sizes):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + _PART, side="right")))
+        yield start, end
+        start = end
 
 
 @lru_cache(maxsize=1)
-def word_codes(tokenizer_path: str) -> WordCodes:
-    """One per process, so that a worker's tasks share what it has learnt, and its memory."""
-    return WordCodes(tokenizer_path)
+def _word_ids(tokenizer_path: str) -> WordIds:
+    return WordIds(tokenizer_path)
 
 
 def token_pieces(
     docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, capacity: int, end_id: int, keep_ids: bool = False
 ) -> DataFrame:
-    """Tokenised pieces of every document, with each piece's number among those of its length in its task.
-
-    Texts are cut at ASCII white space, which this kind of vocabulary drops, and each
-    distinct stretch is tokenised once.
-    """
+    """Tokenised pieces of every document, with each piece's number among those of its length in its task."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = word_codes(tokenizer_path)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids = _word_ids(tokenizer_path)
         task = TaskContext.get().partitionId()
         seen: defaultdict[int, int] = defaultdict(int)
-        end = np.array([end_id], dtype="<u4").tobytes()
-
-        def rows_of(part: list[tuple[object, list[bytes]]]) -> pd.DataFrame:
-            codes.learn(set().union(*[words for _, words in part]))
-            rows = []
-            for doc_id, words in part:
-                ids = b"".join(map(codes.known.__getitem__, words)) + end
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[start : start + 4 * capacity]
-                    length = len(own) // 4
-                    rows.append((doc_id, piece, start // 4, length, zlib.crc32(own), task, seen[length], own if keep_ids else None))
-                    seen[length] += 1
-            return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "number", "ids"])
-
+        last = np.array([end_id], dtype="<u4").tobytes()
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number", "ids"]
+        long, short = pa.int64(), pa.int32()
+        schema = pa.schema(list(zip(names, [long, short, long, long, long, short, long, pa.binary()])))
         for batch in batches:
-            part, size = [], 0
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-                part.append((None if pd.isna(doc_id) else doc_id, (text or "").encode("utf-8", "replace").lower().split()))
-                size += len(text or "")
-                if size > 2_000_000:
-                    yield rows_of(part)
-                    part, size = [], 0
-            if part:
-                yield rows_of(part)
+            for first, end in parts_of(batch["text"]):
+                ids, ends = text_ids(batch["text"].slice(first, end - first), word_ids)
+                rows = []
+                for doc_id, a, b in zip(batch["doc_id"].slice(first, end - first).to_pylist(), [0, *ends[:-1]], ends):
+                    whole = ids[a:b].tobytes() + last
+                    for piece, start in enumerate(range(0, len(whole), 4 * capacity)):
+                        own = whole[start : start + 4 * capacity]
+                        length = len(own) // 4
+                        rows.append((doc_id, piece, start // 4, length, zlib.crc32(own), task, seen[length], own if keep_ids else None))
+                        seen[length] += 1
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInPandas(
+    return rows.mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, task int, number long, ids binary"
     )
 

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -223,3 +224,51 @@ def test_packed_documents(spark):
     assert Counter((r["doc_id"], r["piece"], r["start"], tuple(np.frombuffer(r["ids"], "<u4").tolist())) for r in found) == wanted
     assert packing.pack_documents(odd(spark, []), path).count() == 0
     assert os.path.exists(path)
+
+
+def test_words_are_tokenised_as_in_their_texts(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = byte_bpe.vocabulary_file("word_bpe_49k.json")
+    monkeypatch.setattr(packing, "_GATHERED", 7)
+    rng = random.Random(8)
+    pieces = [
+        "a", "the", "The", "0", "10", "00", " ", " ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", ".", ",", "'s", "'", "é",
+        "e\u0301", "\u0301", "ΟΔΟΣ", "İ", "ß", "日本", "😀", "٠", "０", "<|endoftext|>", "\x00", "ing",
+    ]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3000)] + [None, "", "x" * 5000]
+    ids, ends = packing.text_ids(pa.array(texts), packing.WordIds(path))
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    for text, a, b in zip(texts, [0, *ends[:-1]], ends):
+        assert ids[a:b].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_parts_cover_all_texts(monkeypatch):
+    monkeypatch.setattr(packing, "_PART", 10)
+    texts = pa.array(["", "x" * 4, "x" * 6, None, "x" * 30, "x" * 9, "é", "x"])
+    assert list(packing.parts_of(texts)) == [(0, 4), (4, 5), (5, 6), (6, 8)]
+    assert list(packing.parts_of(texts[:0])) == []
+
+
+def test_sequences_have_no_gaps_and_are_few(spark):
+    rng = random.Random(9)
+    lengths = [rng.choice([1, 5, 20, 33, 40, 66, 90, 250]) for _ in range(500)]
+    docs = odd(spark, [(k, "a " * (n - 1), None, None, None, None) for k, n in enumerate(lengths)]).repartition(5)
+    found = packing.pack_documents(docs, byte_bpe.vocabulary_file("word_bpe_49k.json"), capacity=100).collect()
+    sequences: dict[int, list[tuple[int, int]]] = {}
+    for r in found:
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for places in sequences.values():
+        places.sort()
+        assert [offset for offset, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]
+        assert sum(n for _, n in places) <= 100
+    assert sum(r["length"] for r in found) == sum(lengths)
+    free: list[int] = []  # plain best-fit decreasing
+    for n in sorted((r["length"] for r in found), reverse=True):
+        fits = [k for k, left in enumerate(free) if left >= n]
+        if fits:
+            free[min(fits, key=free.__getitem__)] -= n
+        else:
+            free.append(100 - n)
+    assert len(sequences) <= len(free)
