@@ -1,11 +1,11 @@
-"""Approximate nearest neighbours over a graph built by NN-descent.
-
-The graph starts from vectors that fall close together along random directions. It is then
-improved in rounds of joins: the neighbours of a vector are introduced to each other, and
-each keeps the nearest it has met, until hardly any link changes. A query walks the finished
-graph greedily: it looks at the neighbours of the nearest vectors found so far, until it has seen
-those of all that are near enough to matter. How many that are follows from the recall that some
-of the queries reach, compared with a scan of all vectors.
+"""Approximate nearest neighbours over graphs built by NN-descent.
+
+Vectors are dealt over shards that fit a task. In each, a graph starts from vectors that fall
+close together along random directions. It is then improved in rounds: a vector is introduced to
+those linked with its neighbours and keeps the nearest it has met, until hardly any link
+changes. A query walks the graph of every shard greedily: it looks at the neighbours of the nearest
+vectors found so far, until it has seen those of all that are near enough to matter. How many that are
+follows from the recall that some of the queries reach, compared with a scan of the shard.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from kestrel.llm.tables import read_table
 from kestrel.scratch import stored
 
-_BLOCK = 1024
+SHARD = 16_384  # vectors
+_BLOCK = 512
 _SETTLED = 0.01  # the share of new links at which a graph counts as finished
-_LINKS = "id long, other long, gap double, new boolean"
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -33,159 +33,150 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull()).where(~bad & F.exists("vector", lambda x: x != 0))
 
 
-def distance(a: str, b: str) -> Column:
-    """Euclidean distance of two array columns in double precision."""
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
-
-
-def _gaps(block: np.ndarray) -> np.ndarray:
-    """Distances between all vectors of each group; ``block`` is groups x members x dimensions."""
-    block = block.astype(np.float32)
-    norms = np.einsum("gmd,gmd->gm", block, block)
-    squares = norms[:, :, None] + norms[:, None] - 2 * (block @ block.transpose(0, 2, 1))
-    return np.sqrt(np.maximum(squares, 0))
-
-
-def _nearest(links: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest distinct others of each vector; a link is new if it's new wherever it is given."""
-    links = links.groupBy("id", "other").agg(F.min("gap").alias("gap"), F.min("new").alias("new"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("gap", "other"))
-    return links.withColumn("place", place).where(F.col("place") <= k).drop("place")
-
-
-def first_links(vectors: DataFrame, k: int, views: int, seed: int = 3) -> DataFrame:
-    """A starting graph: in each of several views, vectors are sorted by the sides of random planes
-    they lie on, and each is linked to the nearest in its stretch of the order."""
-    size = vectors.select(F.max(F.size("vector"))).first()[0] or 1
-    planes = np.random.default_rng(seed).normal(size=(views, 16, size)).astype(np.float32)
-
-    @F.pandas_udf("array<long>")
-    def sides(column: pd.Series) -> pd.Series:
-        x = np.stack(column.to_list()).astype(np.float32) if len(column) else np.zeros((0, size), np.float32)
-        signs = np.einsum("nd,vpd->nvp", x, planes, optimize=True) > 0
-        return pd.Series(list((signs * (1 << np.arange(15, -1, -1))).sum(axis=2)))
-
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), _BLOCK):
-                some = batch.iloc[start : start + _BLOCK]
-                for _, one in some.groupby("view"):
-                    if len(one) < 2:
-                        continue
-                    ids = one["id"].to_numpy()
-                    gaps = _gaps(np.stack(one["vector"].to_list())[None])[0]
-                    np.fill_diagonal(gaps, np.inf)
-                    near = np.argpartition(gaps, min(k, len(ids) - 1) - 1, axis=1)[:, : min(k, len(ids) - 1)]
-                    rows = np.repeat(np.arange(len(ids)), near.shape[1])
-                    yield pd.DataFrame({"id": ids[rows], "other": ids[near.reshape(-1)], "gap": gaps[rows, near.reshape(-1)].astype(float), "new": True})
-
-    sorted_views = (
-        vectors.select("id", "vector", F.posexplode(sides("vector")).alias("view", "side"))
-        .repartitionByRange("view", "side", "id")
-        .sortWithinPartitions("view", "side", "id")
-        .select("id", "vector", "view")
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances along the last axis, in double precision and summed in order."""
+    return np.sqrt(np.add.accumulate((a - b) ** 2, axis=-1)[..., -1])
+
+
+def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """About the squared distances of all rows of ``a`` from all rows of ``b``."""
+    return np.maximum((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T), 0)
+
+
+def _first(gaps: np.ndarray, k: int, *others: np.ndarray) -> list[np.ndarray]:
+    """The ``k`` smallest gaps of each row in order, with what stands at their places in the others."""
+    near = np.argpartition(gaps, k - 1, axis=1)[:, :k] if k < gaps.shape[1] else np.broadcast_to(np.arange(gaps.shape[1]), gaps.shape)
+    near = np.take_along_axis(near, np.argsort(np.take_along_axis(gaps, near, axis=1), axis=1, kind="stable"), axis=1)
+    return [np.take_along_axis(each, near, axis=1) for each in (gaps, *others)]
+
+
+class Graph:
+    """The vectors of one shard, each linked with about its ``k`` nearest, both ways."""
+
+    def __init__(self, vectors: np.ndarray, k: int, views: int = 8, seed: int = 3):
+        self.whole, self.middle = vectors, vectors.mean(axis=0)
+        self.vectors = (vectors - self.middle).astype(np.float32)
+        self.norms = (self.vectors**2).sum(axis=1)
+        every = np.arange(len(vectors))
+        self.near = np.repeat(every[:, None], k, axis=1)  # a vector stands for a neighbour that it lacks
+        self.gaps = np.full(self.near.shape, np.inf, dtype=np.float32)
+        for planes in np.random.default_rng(seed).normal(size=(views, 16, vectors.shape[1])).astype(np.float32):
+            self.order = np.argsort((self.vectors @ planes.T > 0) @ (1 << np.arange(16)), kind="stable")
+            for start in range(0, len(every), _BLOCK):
+                some = self.order[start : start + _BLOCK]
+                self._meet(some, np.broadcast_to(some, (len(some), len(some))), _squares(self.vectors[some], self.vectors[some]))
+        new = self.near.size
+        while new > _SETTLED * self.near.size:
+            self._link_back()
+            new = sum(self._introduce(every[start : start + 128]) for start in range(0, len(every), 128))
+        self._link_back()
+
+    def _meet(self, some: np.ndarray, met: np.ndarray, gaps: np.ndarray) -> int:
+        """Keep the nearest of what some vectors have and have met; returns how many links are new."""
+        k = self.near.shape[1]
+        gaps[met == some[:, None]] = np.inf
+        gaps, met = _first(gaps, 2 * k, met)
+        ids, gaps = np.hstack([self.near[some], met]), np.hstack([self.gaps[some], gaps])
+        order = np.argsort(ids, axis=1, kind="stable")  # what a vector has comes before the same met again
+        ids, gaps = np.take_along_axis(ids, order, axis=1), np.take_along_axis(gaps, order, axis=1)
+        gaps[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
+        self.gaps[some], self.near[some], order = _first(gaps, k, ids, order)
+        return int(((order >= k) & np.isfinite(self.gaps[some])).sum())
+
+    def _link_back(self) -> None:
+        """Link each vector with its neighbours and with the nearest of those that have it as theirs."""
+        many, k = self.near.shape
+        order = np.lexsort((self.gaps.reshape(-1), self.near.reshape(-1)))
+        of, to = order // k, self.near.reshape(-1)[order]
+        place = np.arange(len(to)) - np.searchsorted(to, to)
+        back = np.repeat(np.arange(many)[:, None], k, axis=1)
+        back[to[place < k], place[place < k]] = of[place < k]
+        self.links = np.hstack([self.near, back])
+
+    def _introduce(self, some: np.ndarray) -> int:
+        k = self.near.shape[1]
+        hosts = self.links[some][:, [*range(0, k, 8), *range(k, 2 * k, 8)]]
+        met = self.links[hosts].reshape(len(some), -1)
+        products = (self.vectors[met] @ self.vectors[some][:, :, None])[:, :, 0]
+        return self._meet(some, met, np.maximum(self.norms[some][:, None] + self.norms[met] - 2 * products, 0))
+
+    def walk(self, wanted: np.ndarray, reach: int, width: int = 8) -> np.ndarray:
+        """The nearest ``reach`` vectors that each query finds, about in order.
+
+        A query starts from vectors spread over the shard. In each round it looks at the links of the ``width``
+        nearest that it hasn't looked at yet, until it has looked at the nearest ``reach``.
+        """
+        many, reach = len(self.vectors), min(reach, len(self.vectors))
+        starts = self.order[np.linspace(0, many - 1, min(many, 8 * reach)).astype(int)]
+        seen = np.zeros((len(wanted), many), dtype=bool)
+        seen[:, starts] = True
+        gaps, ids = _first(_squares(wanted, self.vectors[starts]), reach, np.broadcast_to(starts, (len(wanted), len(starts))))
+        to_look = np.ones(ids.shape, dtype=bool)
+        while to_look.any():
+            now = to_look & (np.cumsum(to_look, axis=1) <= width)
+            to_look &= ~now
+            query = np.nonzero(now)[0]
+            met = self.links[ids[now]]
+            keys = (query[:, None] * many + met)[~seen[query[:, None], met]]
+            query, met = np.divmod(np.unique(keys), many)
+            seen[query, met] = True
+            each = np.bincount(query, minlength=len(wanted))
+            place = np.arange(len(query)) - np.repeat(np.cumsum(each) - each, each)
+            new_ids, new_gaps = np.zeros((len(wanted), each.max()), dtype=ids.dtype), np.full((len(wanted), each.max()), np.inf, dtype=gaps.dtype)
+            new_ids[query, place] = met
+            new_gaps[query, place] = ((self.vectors[met] - wanted[query]) ** 2).sum(axis=1)
+            looks = np.hstack([to_look, np.isfinite(new_gaps)])
+            gaps, ids, to_look = _first(np.hstack([gaps, new_gaps]), reach, np.hstack([ids, new_ids]), looks)
+        return ids
+
+    def reach_for(self, wanted: np.ndarray, k: int, reach: int, recall: float) -> int:
+        """``reach``, doubled until queries find the share ``recall`` of their ``k`` nearest."""
+        true = _first(_squares(wanted, self.vectors), k, np.broadcast_to(np.arange(len(self.vectors)), (len(wanted), len(self.vectors))))[1]
+        while reach < len(self.vectors):
+            found = self.walk(wanted, reach)
+            if np.mean([np.isin(a, b).mean() for a, b in zip(true, found)]) >= recall:
+                break
+            reach *= 2
+        return reach
+
+
+def search_shards(vectors: DataFrame, queries: DataFrame, k: int, shards: int, links: int, reach: int, recall: float, sample: int) -> DataFrame:
+    """``(query, id, gap)``: the ``k`` nearest other vectors that each query finds in every shard.
+
+    ``queries`` holds ids of ``vectors``. Each shard is one task, to which all queries go.
+    """
+    asked = vectors.join(queries.select("id"), "id", "left_semi")
+    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    both = vectors.select(shard.alias("shard"), F.lit(False).alias("asks"), "id", "vector").union(
+        asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), F.lit(True), "id", "vector")
     )
-    return _nearest(sorted_views.mapInPandas(link, _LINKS), k)
 
-
-def introduced(links: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """One round of NN-descent: new links between vectors that have a neighbour in common.
-
-    A vector brings together those it links to and the ``k`` nearest of those that link to it.
-    A link is proposed only if it is nearer than the farthest one that its end has.
-    """
-    back = _nearest(links.select(F.col("other").alias("id"), F.col("id").alias("other"), "gap", "new"), k)
-    meetings = links.union(back).select(F.col("id").alias("host"), F.col("other").alias("id")).distinct()
-    reach = links.groupBy("id").agg(F.when(F.count("*") >= k, F.max("gap")).otherwise(float("inf")).alias("reach"))
-    guests = vectors.join(reach, "id").select("id", "reach", F.col("vector").cast("array<float>").alias("vector"))
-    meetings = meetings.join(guests, "id").repartition("host").sortWithinPartitions("host")
-
-    def introduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, graph, far = [], None, reach
         for batch in batches:
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            open_host = batch["host"].to_numpy() == batch["host"].iloc[-1] if len(batch) else []
-            rest = batch[open_host]
-            yield from meet(batch[~open_host])
-        if rest is not None:
-            yield from meet(rest)
-
-    def meet(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        if not len(batch):
-            return
-        hosts, ids, reach = (batch[c].to_numpy() for c in ("host", "id", "reach"))
-        vectors = np.stack(batch["vector"].to_list())
-        starts = np.flatnonzero(np.concatenate([[True], hosts[1:] != hosts[:-1]]))
-        sizes = np.diff(np.append(starts, len(hosts)))
-        for size in np.unique(sizes[sizes > 1]):
-            groups = starts[sizes == size]
-            for at in range(0, len(groups), 256):
-                rows = groups[at : at + 256, None] + np.arange(size)
-                gaps = _gaps(vectors[rows])
-                gaps[:, np.arange(size), np.arange(size)] = np.inf
-                few = min(k, size - 1)  # a vector keeps k links, so it can't keep more from one meeting
-                near = np.argpartition(gaps, few - 1, axis=2)[:, :, :few]
-                gap = np.take_along_axis(gaps, near, axis=2)
-                good = gap < reach[rows][:, :, None]
-                group, member, _ = np.nonzero(good)
-                yield pd.DataFrame({"id": ids[rows[group, member]], "other": ids[rows[group, near[good]]], "gap": gap[good].astype(float), "new": True})
-
-    return meetings.select("host", "id", "reach", "vector").mapInPandas(introduce, _LINKS)
-
-
-def neighbour_graph(vectors: DataFrame, k: int = 20, views: int = 12) -> DataFrame:
-    """Links ``(id, other, gap)`` from every vector to about its ``k`` nearest."""
-    links = stored(first_links(vectors, k, views), "links")
-    while True:
-        links = stored(_nearest(links.withColumn("new", F.lit(False)).union(introduced(links, vectors, k)), k), "links")
-        changed = links.agg(F.count_if("new").alias("new"), F.count("*").alias("every")).first()
-        if changed["new"] <= _SETTLED * changed["every"]:
-            return links.drop("new")
-
-
-def scanned(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest of all vectors, itself included, for each of a few queries: ``(query, id, gap)``."""
-    asked = vectors.join(queries.select("id"), "id", "left_semi").toPandas()
-    names, wanted = asked["id"].to_numpy(), asked["vector"].to_list()
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                ids, every, near = batch["id"].to_numpy(), np.stack(batch["vector"].to_list()), min(k, len(batch))
-                for name, vector in zip(names, wanted):
-                    gaps = np.sqrt(((every - vector) ** 2).sum(axis=1))
-                    best = np.argpartition(gaps, near - 1)[:near]
-                    yield pd.DataFrame({"query": name, "id": ids[best], "gap": gaps[best]})
-
-    place = F.row_number().over(Window.partitionBy("query").orderBy("gap", "id"))
-    return vectors.select("id", "vector").mapInPandas(scan, "query long, id long, gap double").withColumn("place", place).where(F.col("place") <= k).drop("place")
-
-
-def search_graph(
-    queries: DataFrame, vectors: DataFrame, links: DataFrame, reach: int, found: DataFrame | None = None, width: int = 8
-) -> DataFrame:
-    """Greedy search for each query, a vector of the graph: ``(query, id, gap, open)``, its nearest found.
-
-    ``queries`` holds ids of ``vectors``. In each round a query looks at the links, both ways, of the
-    ``width`` nearest vectors it hasn't looked at yet (``open``), and it stops once the nearest ``reach``
-    have all been looked at. So it measures a number of vectors that doesn't depend on how many
-    there are. With ``found``, an earlier result, queries go on from there.
-    """
-    asked = stored(vectors.join(queries.select("id"), "id", "left_semi").select(F.col("id").alias("query"), F.col("vector").alias("wanted")), "queries")
-    best = Window.partitionBy("query").orderBy("gap", "id")
-    found = found or asked.select("query", F.col("query").alias("id"), F.lit(0.0).alias("gap"), F.lit(True).alias("open"))
-    while True:
-        near = found.withColumns({"place": F.row_number().over(best), "turn": F.sum(F.col("open").cast("int")).over(best)})
-        now = F.col("open") & (F.col("place") <= reach) & (F.col("turn") <= width)
-        near = stored(near.select("query", "id", "gap", "open", now.alias("now")), "looked_at")
-        if near.where("now").isEmpty():
-            return found
-        seen = near.where("now").select("query", "id").join(links, "id").select("query", F.col("other").alias("id")).distinct()
-        seen = seen.join(near.select("query", "id"), ["query", "id"], "left_anti")
-        measured = seen.join(vectors, "id").join(asked, "query").select("query", "id", distance("vector", "wanted").alias("gap"), F.lit(True).alias("open"))
-        merged = near.select("query", "id", "gap", (F.col("open") & ~F.col("now")).alias("open")).union(measured)
-        found = stored(merged.withColumn("place", F.row_number().over(best)).where(F.col("place") <= 4 * reach).drop("place"), "pools")
+            for asks, rows in batch.groupby("asks", sort=True):
+                names, wanted = rows["id"].to_numpy(), np.stack(rows["vector"].to_list())
+                if not asks:
+                    parts.append((names, wanted))
+                    continue
+                if graph is None:
+                    if not parts:
+                        return
+                    ids, graph = np.concatenate([p[0] for p in parts]), Graph(np.concatenate([p[1] for p in parts]), links)
+                    some = (wanted[:: -(-len(wanted) // sample)] - graph.middle).astype(np.float32)
+                    far = graph.reach_for(some, k + 1, reach, recall)
+                for start in range(0, len(names), 256):
+                    name, vector = names[start : start + 256], wanted[start : start + 256]
+                    found = graph.walk((vector - graph.middle).astype(np.float32), far)[:, : 2 * k + 2]
+                    gaps = distances(graph.whole[found], vector[:, None])
+                    gaps[ids[found] == name[:, None]] = np.inf
+                    order = np.lexsort((ids[found], gaps), axis=1)[:, :k]
+                    table = {"query": np.repeat(name, order.shape[1]), "id": np.take_along_axis(ids[found], order, axis=1).reshape(-1)}
+                    table = pd.DataFrame({**table, "gap": np.take_along_axis(gaps, order, axis=1).reshape(-1)})
+                    yield table[np.isfinite(table["gap"])]
+
+    dealt = both.repartitionById(shards, "shard").sortWithinPartitions("asks", "id").select("asks", "id", "vector")
+    return dealt.mapInPandas(search, "query long, id long, gap double")
 
 
 def nearest_neighbours(
@@ -205,24 +196,17 @@ def nearest_neighbours(
     distances are ordered by id. Rows with the same vector are one vector of the graph and come
     back as rows of their own. Vectors that are null, zero or not finite take no part; all
     others must have the same length. Ids are unique; of rows that repeat an id one counts.
-    A query looks at the links of its ``reach`` nearest. That doubles, and the search goes on, until
-    a ``sample`` of the queries finds the share ``recall`` of its true neighbours.
+    A query looks at the links of its ``reach`` nearest in each shard. That doubles until
+    a ``sample`` of the queries finds the share ``recall`` of its true neighbours there.
     """
     every = stored(usable_vectors(rows, id_col, vector_col).dropDuplicates(["id"]), "vectors")
     vectors = stored(every.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector"), "distinct_vectors")
-    if vectors.isEmpty():
-        return every.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
-    links = neighbour_graph(vectors, graph_links)
     names = stored(every.join(vectors.withColumnRenamed("id", "name"), "vector").select("id", "name"), "names")
     asked = names.where(queries)
     starts = stored(asked.select(F.col("name").alias("id")).distinct(), "starts")
-    true = stored(scanned(starts.orderBy(F.xxhash64("id"), "id").limit(sample), vectors, k + 1), "true_neighbours")
-    wanted, most = true.count(), vectors.count()
-    both = stored(links.select("id", "other").union(links.select("other", "id")).distinct(), "both_ways")
-    pools = search_graph(starts, vectors, both, reach)
-    while reach < most and true.join(pools, ["query", "id"], "left_semi").count() < recall * wanted:
-        reach *= 2
-        pools = search_graph(starts, vectors, both, reach, pools)
+    shards = max(1, -(-vectors.count() // SHARD))
+    found = search_shards(vectors, starts, k, shards, graph_links, max(reach, k + 1), recall, sample)
+    pools = stored(found.union(starts.select("id", "id", F.lit(0.0))), "pools")
     # A query needs no more than its k nearest vectors, and of each no more than k rows beside itself.
     pools = pools.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy("gap", "id"))).where(F.col("place") <= k + 1)
     copies = names.withColumn("place", F.row_number().over(Window.partitionBy("name").orderBy("id"))).where(F.col("place") <= k + 1)

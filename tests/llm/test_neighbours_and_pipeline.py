@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from kestrel.llm import neighbours
 from kestrel.llm.neighbours import nearest_neighbours
 from kestrel.scratch import stored
 from tests.llm.rows import ODD, odd
@@ -46,6 +47,25 @@ def test_search_widens_until_neighbours_are_found(spark):
     assert len(true & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(true)
 
 
+def test_search_takes_as_many_jobs_however_hard_it_is(spark, monkeypatch):
+    """Within a cluster all vectors are about as far apart, so a query has to look at many."""
+    monkeypatch.setattr(neighbours, "SHARD", 500)
+    rng = np.random.default_rng(9)
+    vectors = np.repeat(rng.normal(size=(4, 48)) * 3, 400, axis=0) + rng.normal(size=(1600, 48))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    context = spark.sparkContext
+    context.setJobGroup("search", "search")
+    try:
+        found = nearest_neighbours(table, F.col("id") % 20 == 0, graph_links=8, reach=6).collect()
+        jobs = len(context.statusTracker().getJobIdsForGroup("search"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    gaps = np.sqrt(((vectors[::20, None] - vectors) ** 2).sum(axis=2))
+    true = {(20 * k, int(other)) for k, row in enumerate(gaps) for other in np.argsort(row)[1:11]}
+    assert len(true & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(true)
+    assert jobs <= 40
+
+
 def test_stages_on_odd_documents(spark):
     docs = stored(odd(spark, [*ODD, (9, "mail me: a@b.co", "en", None, None, None)]))
     texts = []
