@@ -58,6 +58,16 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Non-negative integers in as few bytes each as the largest needs, behind a letter for their type."""
+    kind = np.min_scalar_type(int(values.max(initial=0)))
+    return kind.char.encode() + values.astype(kind).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=chr(data[0]), offset=1)
+
+
 class TokenizerPair:
     """Both tokenizers, the bytes of their tokens, and the text of their ids."""
 
@@ -181,7 +191,7 @@ class Stretches:
 
 _CHUNK = (
     "chunk long, ids binary, named binary, counts binary, digests array<string>, groups array<string>, doc_start binary,"
-    " word binary, times binary, link_start binary, link_pair binary, link_times binary, pairs array<long>, holders array<long>"
+    " word binary, times binary, links_each binary, link_pair binary, link_times binary, pairs array<long>, holders array<long>"
 )
 _RESULT = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, groups string"
@@ -217,14 +227,13 @@ def _chunk(pair: TokenizerPair, number: int, ids: list[int | None], docs: list[n
     return {
         "chunk": number, "ids": np.array([k or 0 for k in ids], dtype=np.int64).tobytes(),
         "named": np.array([k is not None for k in ids], dtype=bool).tobytes(), "counts": counts.tobytes(),
-        "digests": digests, "groups": groups, "doc_start": doc_start.tobytes(), "word": word.tobytes(), "times": times.tobytes(),
-        "link_start": aligned.link_start.astype(np.int64).tobytes(), "link_pair": aligned.link_pair.astype(np.int32).tobytes(),
-        "link_times": aligned.link_times.astype(np.int64).tobytes(), "pairs": aligned.pairs, "holders": holders,
+        "digests": digests, "groups": groups, "doc_start": doc_start.tobytes(), "word": packed(word), "times": packed(times),
+        "links_each": packed(many), "link_pair": packed(aligned.link_pair), "link_times": packed(aligned.link_times), "pairs": aligned.pairs, "holders": holders,
     }
 
 
 def _chunks(docs: DataFrame, ranks: Broadcast, b_file: Broadcast, keep_groups: bool) -> DataFrame:
-    def packed(*chunk) -> pa.RecordBatch:
+    def row(*chunk) -> pa.RecordBatch:
         return pa.RecordBatch.from_pandas(pd.DataFrame([_chunk(*chunk, keep_groups)]), preserve_index=False)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,10 +248,10 @@ def _chunks(docs: DataFrame, ranks: Broadcast, b_file: Broadcast, keep_groups: b
                 ids.append(doc_id)
                 size += len(text or "") + 50
                 if size > CHUNK:
-                    yield packed(pair, number, ids, docs, list(known))
+                    yield row(pair, number, ids, docs, list(known))
                     number, ids, docs, known, size = number + 1, [], [], {}, 0
         if ids:
-            yield packed(pair, number, ids, docs, list(known))
+            yield row(pair, number, ids, docs, list(known))
 
     return docs.mapInArrow(align, _CHUNK)
 
@@ -250,8 +259,9 @@ def _chunks(docs: DataFrame, ranks: Broadcast, b_file: Broadcast, keep_groups: b
 def _weighed(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """The documents of one chunk, with the corpus-wide counts of its pairs."""
     row = chunk.iloc[0]
-    doc_start, link_start, link_times = (np.frombuffer(row[c], dtype=np.int64) for c in ("doc_start", "link_start", "link_times"))
-    word, times, link_pair = (np.frombuffer(row[c], dtype=np.int32) for c in ("word", "times", "link_pair"))
+    doc_start = np.frombuffer(row["doc_start"], dtype=np.int64)
+    word, times, many, link_pair, link_times = (unpacked(row[c]) for c in ("word", "times", "links_each", "link_pair", "link_times"))
+    link_start = np.concatenate([[0], np.cumsum(many, dtype=np.int64)])
     found = {}
     for name in ("best", "total"):
         value = np.zeros(len(row["pairs"]), dtype=np.int64)

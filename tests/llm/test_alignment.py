@@ -88,6 +88,17 @@ def test_whole_texts_and_stretches_agree(spark, pair, library, monkeypatch):
     assert Counter(map(tuple, found)) == expected(pair, library, rows)
 
 
+def test_chunks_are_smaller_than_their_texts(pair):
+    rng = random.Random(4)
+    words = [f"w{k}x" for k in range(900)]
+    picked = [rng.sample(range(900), 300) for _ in range(200)]
+    row = alignment._chunk(pair, 0, list(range(200)), [np.array(doc) for doc in picked], words, False)
+    assert sum(len(row[c]) for c in ("word", "times")) < sum(len(words[k]) for doc in picked for k in doc)
+    values = np.array([0, 255, 256, 70_000])
+    for many in range(len(values) + 1):
+        assert alignment.unpacked(alignment.packed(values[:many])).tolist() == values[:many].tolist()
+
+
 def test_no_documents(spark):
     found = alignment.align_tokenizers(odd(spark).where(F.lit(False)), *map(vocabulary_file, FILES))
     assert found.collect() == []
