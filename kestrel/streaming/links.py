@@ -1,8 +1,7 @@
 """Streaming link reciprocity.
 
-The running state is the pair summary ``(a, b, n_ab, n_ba)`` kept in the
-state store by a streaming aggregation. Every micro-batch publishes, from the
-complete summary, the current answer: one-way links (a link that became
+The running state is the pair summary ``(a, b, n_ab, n_ba)`` of every micro-batch.
+Added up, they give the current answer: one-way links (a link that became
 two-way disappears) or lone pairs (a pair that gains a second line
 disappears). Invalid lines of each batch are set aside under ``rejected``.
 """
@@ -16,7 +15,7 @@ from kestrel.operators.edges import one_way_of_summary
 from kestrel.operators.ordering import repeat_rows
 from kestrel.sources.lines import quarantine
 from kestrel.streaming.sources import decoded_line_stream, edge_pairs
-from kestrel.streaming.tables import VersionedTable, once, write_batch_part, run_until_caught_up
+from kestrel.streaming.tables import VersionedTable, run_in_parts
 
 ANSWERS = {
     "one_way": lambda s: repeat_rows(one_way_of_summary(s, F.col("a") == F.col("b")), "n"),
@@ -39,23 +38,16 @@ def reciprocity_stream(
     ``root/rejected``; ``checkpoint`` holds progress and state.
     """
     decoded = decoded_line_stream(spark, source, max_files_per_trigger)
-    rejected_root = f"{root}/rejected"
-
-    def side_output(batch: DataFrame, batch_id: int) -> None:
-        write_batch_part(quarantine(batch), rejected_root, batch_id)
-
-    rejected = decoded.writeStream.foreachBatch(side_output)
-    run_until_caught_up(rejected, f"{checkpoint}/rejected")
-
-    summary = edge_pairs(decoded).groupBy("a", "b").agg(
-        F.count_if(F.col("forward")).alias("n_ab"), F.count_if(~F.col("forward")).alias("n_ba")
-    )
     table = VersionedTable(spark, f"{root}/{answer}")
-    derive = ANSWERS[answer]
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write(derive(batch), batch_id)
+    def counted(batch: DataFrame) -> DataFrame:
+        return edge_pairs(batch).groupBy("a", "b").agg(
+            F.count_if(F.col("forward")).alias("n_ab"), F.count_if(~F.col("forward")).alias("n_ba")
+        )
+
+    def current(parts: DataFrame) -> DataFrame:
+        return ANSWERS[answer](parts.groupBy("a", "b").agg(F.sum("n_ab").alias("n_ab"), F.sum("n_ba").alias("n_ba")))
 
-    writer = summary.writeStream.outputMode("complete").foreachBatch(once(publish))
-    run_until_caught_up(writer, f"{checkpoint}/{answer}")
+    schema = "a string, b string, n_ab bigint, n_ba bigint"
+    run_in_parts(decoded, f"{checkpoint}/{answer}", counted, schema, current, table, (quarantine, f"{root}/rejected"))
     return table.current(ANSWER_SCHEMAS[answer])
