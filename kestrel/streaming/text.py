@@ -1,9 +1,7 @@
 """Streaming word counts and token-document index.
 
-Both keep their running state in the state store of a streaming aggregation:
-``(word, n)`` for the counts and ``(word, doc)`` pairs for the index, so no
-per-word list is ever held in state. Each micro-batch publishes a complete new
-version of the result table.
+Both keep what each micro-batch adds: ``(word, n)`` for the counts and
+``(word, doc)`` pairs for the index, so no per-word list is ever held in state.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from kestrel.functions.tokens import space_tokens
 from kestrel.operators.text import postings_from_counts
 from kestrel.sources.lines import quarantine
 from kestrel.streaming.sources import LINE_SCHEMA, decoded_line_stream, parquet_stream
-from kestrel.streaming.tables import VersionedTable, write_batch_part, run_until_caught_up
+from kestrel.streaming.tables import VersionedTable, run_in_parts
 
 
 def word_count_stream(
@@ -24,17 +22,16 @@ def word_count_stream(
 ) -> DataFrame:
     """Running ``(word, n)`` over single-space tokens of the lines landed in ``source``."""
     lines = parquet_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
-    counts = (
-        lines.select(F.explode(space_tokens(strip_one_cr("line"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     table = VersionedTable(spark, f"{root}/counts")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+    def counted(batch: DataFrame) -> DataFrame:
+        words = batch.select(F.explode(space_tokens(strip_one_cr("line"))).alias("word"))
+        return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
-    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    def current(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("word").agg(F.sum("n").alias("n"))
+
+    run_in_parts(lines, checkpoint, counted, "word string, n bigint", current, table)
     return table.current("word string, n bigint")
 
 
@@ -44,21 +41,14 @@ def word_index_stream(
     """Token index ``(word, docs)``: sorted distinct documents per single-space token."""
     decoded = decoded_line_stream(spark, source, max_files_per_trigger)
 
-    def side_output(batch: DataFrame, batch_id: int) -> None:
-        write_batch_part(quarantine(batch), f"{root}/rejected", batch_id)
-
-    run_until_caught_up(decoded.writeStream.foreachBatch(side_output), f"{checkpoint}/rejected")
-
-    pairs = (
-        decoded.where(F.col("valid"))
-        .select(F.get("fields", 0).alias("doc"), F.explode(space_tokens(F.get("fields", 1))).alias("word"))
-        .groupBy("word", "doc")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     table = VersionedTable(spark, f"{root}/index")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write(postings_from_counts(batch, distinct=True), batch_id)
+    def paired(batch: DataFrame) -> DataFrame:
+        words = F.explode(space_tokens(F.get("fields", 1))).alias("word")
+        return batch.where(F.col("valid")).select(F.get("fields", 0).alias("doc"), words).distinct()
+
+    def current(parts: DataFrame) -> DataFrame:
+        return postings_from_counts(parts.distinct(), distinct=True)
 
-    run_until_caught_up(pairs.writeStream.outputMode("complete").foreachBatch(publish), f"{checkpoint}/index")
+    run_in_parts(decoded, checkpoint, paired, "doc string, word string", current, table, (quarantine, f"{root}/rejected"))
     return table.current("word string, docs array<string>")
