@@ -77,6 +77,29 @@ def test_word_counts_neither_lose_nor_repeat(spark, scratch):
     assert again == got
 
 
+def written_bytes(folder):
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet"))
+
+
+def test_streams_write_in_proportion_to_their_rows(spark, scratch):
+    """Six batches of new words, links and records are not written anew with each later batch."""
+    streams = {
+        text.word_count_stream: (lambda k: f"word{k}", "counts"),
+        text.word_index_stream: (lambda k: json.dumps([f"doc{k}", f"word{k}"]), "index"),
+        links.reciprocity_stream: (lambda k: json.dumps([f"a{k}", f"b{k}"]), "one_way"),
+        records.order_lines_join_stream: (lambda k: json.dumps(["order" if k % 2 else "item", f"{k // 2}"]), "pairs"),
+    }
+    for stream, (line, name) in streams.items():
+        landing, out, ckpt = folders(scratch)
+        for start in range(0, 6000, 1000):
+            land(spark, [(k, "f", line(k)) for k in range(start, start + 1000)], LINE_SCHEMA, landing)
+        found = stream(spark, landing, out, ckpt, max_files_per_trigger=1)
+        assert found.count() == (3000 if name == "pairs" else 6000)
+        assert len(os.listdir(os.path.join(ckpt, name if name == "one_way" else "", "progress", "commits"))) >= 6
+        newest = max(os.listdir(os.path.join(out, name)), key=lambda v: int(v[2:]) if v.startswith("v=") else -1)
+        assert written_bytes(os.path.join(out, name)) < 3 * written_bytes(os.path.join(out, name, newest))
+
+
 def test_word_index_stream(spark, scratch):
     landing, out, ckpt = folders(scratch)
     land(spark, [(0, "t", json.dumps(["d2", "red x"])), (1, "t", '["d9"]')], LINE_SCHEMA, landing)
