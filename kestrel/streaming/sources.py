@@ -9,15 +9,23 @@ from pyspark.sql.types import StructType
 from kestrel.sources.lines import decode_lines
 
 LINE_SCHEMA = "line_id bigint, source_file string, line string"
+BATCH_BYTES = 256 << 20  # about the size of the files that one micro-batch takes
 
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: StructType | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Rows of the Parquet files landing in ``folder``, oldest file first."""
+    """Rows of the Parquet files landing in ``folder``, oldest file first.
+
+    A micro-batch takes up to ``max_files_per_trigger`` files, or about ``BATCH_BYTES`` of them when
+    that isn't given. Each batch has a fixed cost, so many small files are then no slower than a few
+    large ones, and a long backlog is still taken in parts.
+    """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 

@@ -8,7 +8,9 @@ import os
 import tempfile
 from collections import Counter
 
-from kestrel.streaming import catalog, links, records, text
+import pytest
+
+from kestrel.streaming import catalog, links, records, sources, text
 
 LINE_SCHEMA = "line_id bigint, source_file string, line string"
 
@@ -77,6 +79,18 @@ def test_word_counts_neither_lose_nor_repeat(spark, scratch):
     assert again == got
 
 
+@pytest.mark.parametrize("size, batches", [(None, 1), (1, 5)])
+def test_micro_batches_take_files_by_their_size(spark, scratch, monkeypatch, size, batches):
+    if size:
+        monkeypatch.setattr(sources, "BATCH_BYTES", size)
+    landing, out, ckpt = folders(scratch)
+    for k in range(5):
+        land(spark, [(k, "f", "a b")], LINE_SCHEMA, landing)
+    assert dict(text.word_count_stream(spark, landing, out, ckpt).collect()) == {"a": 5, "b": 5}
+    commits = os.listdir(os.path.join(ckpt, "progress", "commits"))
+    assert len([name for name in commits if name.isdigit()]) == batches
+
+
 def written_bytes(folder):
     return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet"))
 
